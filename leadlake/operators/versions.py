@@ -16,15 +16,23 @@ LOAD_COLUMNS = ("extract_id", "page", "position", "extracted_at")
 VERSION_ORDER = ("updated_at", "extract_id", "page", "position")
 
 # A row landed twice at the same poll, page and position can still differ in
-# its fields. Such full ties are broken by these scalar record fields
-# (greatest first, nulls last), so every run and every engine picks the same
-# row. Nested fields are left out: reading them for every version only to
-# break rare ties would cost more I/O than the whole rest of the model.
+# its fields. Such full ties are broken by these record fields (greatest
+# first, nulls last), so every run and every engine picks the same row. Only
+# fields present in the frame take part: models that need scalar fields only
+# project them first, so the scan never reads nested fields just to break
+# rare ties.
 TIEBREAK_ORDER = (
     "is_deleted", "is_completed", "name", "first_name", "last_name", "text",
     "price", "created_at", "closed_at", "complete_till", "duration",
     "responsible_user_id", "status_id", "pipeline_id", "group_id", "company_id",
-    "entity_id",
+    "entity_id", "contact_ids", "tags", "custom_fields_values", "result",
+)
+
+# Scalar fields of a lead, enough for every model that reads no nested field.
+LEAD_SCALARS = (
+    "id", "name", "price", "responsible_user_id", "group_id", "status_id",
+    "pipeline_id", "created_by", "updated_by", "created_at", "updated_at",
+    "closed_at", "is_deleted", "account_id", "extract_id", "page", "position",
 )
 
 # Columns of each raw feed (used to state the same order in reference SQL).
@@ -55,9 +63,10 @@ def version_order(columns) -> tuple[str, ...]:
     return VERSION_ORDER + tuple(c for c in TIEBREAK_ORDER if c in columns)
 
 
-def version_order_sql(feed: str) -> str:
-    """The same order as a SQL ORDER BY list."""
-    return ", ".join(f"{c} desc nulls last" for c in version_order(FEED_COLUMNS[feed]))
+def version_order_sql(feed: str, columns=None) -> str:
+    """The same order as a SQL ORDER BY list, for all or some of a feed's columns."""
+    cols = FEED_COLUMNS[feed] if columns is None else columns
+    return ", ".join(f"{c} desc nulls last" for c in version_order(cols))
 
 
 def _desc(cols: Sequence[str | Column]) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import epoch_to_ts
-from leadlake.operators.versions import latest_per_key, live_rows, version_order_sql
+from leadlake.operators.versions import LEAD_SCALARS, latest_per_key, live_rows, version_order_sql
 from leadlake.sources.tables import read_raw
 
 # Current version of every lead in the raw feed (reference SQL, DuckDB).
@@ -15,9 +15,15 @@ select * from lead_feed
 qualify row_number() over (partition by id order by {version_order_sql("lead_feed")}) = 1
 """
 
+# Current version of every lead, scalar fields only.
+CURRENT_LEAD_SCALARS_SQL = f"""
+select {", ".join(LEAD_SCALARS)} from lead_feed
+qualify row_number() over (partition by id order by {version_order_sql("lead_feed", LEAD_SCALARS)}) = 1
+"""
+
 # Staged leads: current versions, renamed, typed, deleted and null flags removed.
 STG_LEADS_SQL = f"""
-with cur as ({CURRENT_LEADS_SQL})
+with cur as ({CURRENT_LEAD_SCALARS_SQL})
 select id as lead_id, name as lead_name, price, responsible_user_id as manager_id,
        status_id, pipeline_id,
        make_timestamp(created_at * 1000000) as created_at,
@@ -55,7 +61,7 @@ def current_versions(feed: DataFrame, key: str = "id") -> DataFrame:
 
 def stg_leads(lead_feed: DataFrame) -> DataFrame:
     """Current live leads with the staging column names and types."""
-    cur = live_rows(current_versions(lead_feed))
+    cur = live_rows(current_versions(lead_feed.select(*LEAD_SCALARS)))
     return cur.select(
         F.col("id").alias("lead_id"),
         F.col("name").alias("lead_name"),
