@@ -28,7 +28,11 @@ def local_session():
     session = build_session(
         master="local[4]",
         app_name="leadlake-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadlake-tests-"))
