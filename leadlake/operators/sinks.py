@@ -22,7 +22,6 @@ from leadlake.operators.joins import join_small
 from leadlake.operators.versions import first_delivery, latest_per_key
 
 COMMITS = "_commits"
-CURSORS = "_cursors"
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -54,25 +53,29 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache: list[Commit] | None = None
+        # An empty append creates the commit log with its schema, so readers
+        # never meet a missing folder.
+        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_dir())
 
     # ---------------------------------------------------------------- paths
     def version_path(self, table: str, load_id: str) -> str:
         return f"{self.root}/{table}/_load_id={load_id}"
 
-    def _commit_path(self, entity: str, seq: int, table: str) -> str:
-        return f"{self.root}/{COMMITS}/entity={entity}/seq={seq:012d}/table_name={table}"
+    def _commit_dir(self) -> str:
+        return f"{self.root}/{COMMITS}"
 
     # ---------------------------------------------------------------- commits
     def commits(self) -> list[Commit]:
-        """All commit rows (a few per load; collected as metadata)."""
-        path = f"{self.root}/{COMMITS}"
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [Commit(**r.asDict()) for r in df.collect()]
+        """All commit rows (a few per load; collected as metadata).
+
+        A load repeated after a crash may append its commit rows twice; they
+        are identical and counted once.
+        """
+        if self._cache is None:
+            df = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir()).distinct()
+            self._cache = [Commit(**r.asDict()) for r in df.collect()]
+        return self._cache
 
     def last_seq(self, entity: str) -> int:
         seqs = [c.seq for c in self.commits() if c.entity == entity]
@@ -89,11 +92,13 @@ class TableStore:
 
     def commit(self, entity: str, seq: int, load_id: str, tables: dict[str, tuple[str, int | None]],
                cursor: int | None) -> None:
-        """Appends the commit rows of one load: one per table it wrote."""
-        for table, (mode, rows) in tables.items():
-            row = [(entity, seq, load_id, table, mode, rows, cursor)]
-            df = self.spark.createDataFrame(row, COMMIT_SCHEMA).drop("entity", "seq", "table_name")
-            df.coalesce(1).write.mode("overwrite").parquet(self._commit_path(entity, seq, table))
+        """Appends the commit rows of one load (one per table it wrote) in one file."""
+        rows_ = [(entity, seq, load_id, table, mode, rows, cursor) for table, (mode, rows) in tables.items()]
+        if not rows_:
+            rows_ = [(entity, seq, load_id, None, "empty", 0, cursor)]
+        df = self.spark.createDataFrame(rows_, COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self._commit_dir())
+        self._cache = None
 
     # ---------------------------------------------------------------- tables
     def write_version(self, table: str, df: DataFrame, load_id: str) -> str:
@@ -123,7 +128,7 @@ class TableStore:
         return self.spark.read.parquet(*paths)
 
     def tables(self) -> list[str]:
-        return sorted({c.table_name for c in self.commits()})
+        return sorted({c.table_name for c in self.commits() if c.table_name})
 
 
 def load_replace(batch: DataFrame) -> DataFrame:

@@ -60,7 +60,9 @@ FEED_COLUMNS = {
 
 def version_order(columns) -> tuple[str, ...]:
     """Full version order for a feed with these columns."""
-    return VERSION_ORDER + tuple(c for c in TIEBREAK_ORDER if c in columns)
+    return tuple(c for c in VERSION_ORDER if c in columns) + tuple(
+        c for c in TIEBREAK_ORDER if c in columns
+    )
 
 
 def version_order_sql(feed: str, columns=None) -> str:

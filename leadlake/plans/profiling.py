@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.operators.joins import join_small
+from leadlake.sources.responses import FAILED, SETTLED_SQL, settle_responses
 from leadlake.sources.tables import read_raw
 
 # Raw feeds and the cursor column of each.
@@ -52,6 +53,50 @@ RAW_FEED_QUALITY_SQL = "\nunion all\n".join(_quality_sql(t, c) for t, c in FEED_
 INGEST_LAG_SQL = "\nunion all\n".join(_lag_sql(t, c) for t, c in FEED_CURSORS.items())
 
 
+# Fetch outcomes per entity and UTC day.
+API_ERROR_SUMMARY_SQL = f"""
+with d as (select distinct * from api_responses),
+a as (
+    select entity, cast(fetched_at as date) as day, count(*) as attempts,
+           count(*) filter (where status = 429) as throttled,
+           count(*) filter (where status = 204) as empty
+    from d group by all
+),
+f as (
+    select entity, cast(fetched_at as date) as day, count(*) as failed
+    from ({SETTLED_SQL}) where status not in (200, 204) group by all
+)
+select a.entity, a.day, a.attempts, a.throttled, coalesce(f.failed, 0) as failed, a.empty
+from a left join f on a.entity = f.entity and a.day = f.day
+"""
+
+
+def api_error_summary(responses: DataFrame) -> DataFrame:
+    """Attempts, throttled answers, final failures and empty pages per entity and day.
+
+    Attempts and the settled failures are counted in one aggregate over a
+    union rather than joined; a failure counts on the day of its counted
+    attempt.
+    """
+    rows = responses.dropDuplicates(["extract_id", "entity", "url", "attempt"])
+    day = F.to_date("fetched_at")
+    per_row = rows.select(
+        "entity", day.alias("day"),
+        F.lit(1).alias("attempts"),
+        (F.col("status") == 429).cast("int").alias("throttled"),
+        F.lit(0).alias("failed"),
+        (F.col("status") == 204).cast("int").alias("empty"),
+    )
+    failed = settle_responses(responses).where(F.col("outcome") == FAILED).select(
+        "entity", day.alias("day"),
+        F.lit(0).alias("attempts"), F.lit(0).alias("throttled"),
+        F.lit(1).alias("failed"), F.lit(0).alias("empty"),
+    )
+    return per_row.unionByName(failed).groupBy("entity", "day").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("attempts", "throttled", "failed", "empty")]
+    )
+
+
 def late_rows(feed: DataFrame, cursor: str) -> DataFrame:
     """Rows whose cursor is below the greatest cursor of any earlier poll.
 
@@ -109,6 +154,10 @@ def ingest_lag(feed: DataFrame, table_name: str, cursor: str) -> DataFrame:
     ).select(F.lit(table_name).alias("table_name"), "rows", "max_lag", "late_rows")
 
 
+def run_api_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    return api_error_summary(read_raw(spark, root, "api_responses"))
+
+
 def run_raw_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     parts = [feed_quality(read_raw(spark, root, t), t, c) for t, c in FEED_CURSORS.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -148,9 +148,12 @@ def settle_responses(responses: DataFrame) -> DataFrame:
     ok for 200, empty for 204 and failed for anything else; ``body`` is kept
     for the readers of records.
     """
+    # A fetch attempt is identified by (extract_id, entity, url, attempt);
+    # rows landed twice are copies, so de-duplicating on that key avoids
+    # hashing whole bodies.
     distinct = responses.select(
         "extract_id", "entity", "page", "url", "attempt", "status", "body", "fetched_at"
-    ).distinct()
+    ).dropDuplicates(["extract_id", "entity", "url", "attempt"])
     last = latest_per_key(distinct, ["extract_id", "entity", "url"], order=("attempt", "fetched_at"))
     outcome = (
         F.when(F.col("status") == 200, F.lit(OK))
