@@ -115,8 +115,15 @@ def first_delivery(
     key: str = "id",
     order: Sequence[str] = ("extract_id", "page", "position"),
 ) -> DataFrame:
-    """One row per key: its earliest delivery (lowest poll, page, position)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    """One row per key: its earliest delivery (lowest poll, page, position).
+
+    Two copies landed at the same place can differ when one lost its event
+    payload; the copy that still has ``value_after`` is taken then.
+    """
+    cols = [F.col(c).asc_nulls_last() for c in order]
+    if "value_after" in df.columns:
+        cols.append(F.col("value_after").isNull().asc())
+    w = Window.partitionBy(key).orderBy(*cols)
     return (
         df.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
