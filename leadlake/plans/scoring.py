@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ EVENT_TYPES = (
     "incoming_chat_message", "entity_tag_added", "task_completed", "entity_responsible_changed",
 )
 
+# Categories known from a lead's first version: manager and pipeline.
+CATEGORIES = ("first_manager", "first_pipeline")
+
 FEATURES = (
     "prev_versions", "prev_statuses", "prev_managers", "prev_pipelines", "prev_price",
     "has_prev_price", "events", *[f"ev_{t}" for t in EVENT_TYPES], "tasks", "has_name",
@@ -46,6 +49,13 @@ def lead_features(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFr
     )
     cutoff = current.select("id", "_t")
 
+    first = latest_per_key(
+        leads, "id", order=[F.col(c).asc_nulls_last() for c in ("updated_at", "extract_id", "page", "position")]
+    ).select(
+        "id",
+        F.col("responsible_user_id").cast("string").alias("first_manager"),
+        F.col("pipeline_id").cast("string").alias("first_pipeline"),
+    )
     earlier = leads.join(cutoff, "id").where(F.col("updated_at") < F.col("_t"))
     versions = earlier.groupBy("id").agg(
         F.count(F.lit(1)).alias("prev_versions"),
@@ -69,23 +79,36 @@ def lead_features(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFr
     ).where(F.col("created_at") < F.col("_t"))
     tasks = tk.groupBy(F.col("entity_id").alias("id")).agg(F.count(F.lit(1)).alias("tasks"))
 
-    out = current.join(versions, "id", "left").join(events, "id", "left").join(tasks, "id", "left")
+    out = (
+        current.join(first, "id", "left")
+        .join(versions, "id", "left")
+        .join(events, "id", "left")
+        .join(tasks, "id", "left")
+    )
     filled = {c: 0 for c in FEATURES if c not in ("has_prev_price", "has_name")}
     out = out.withColumn("has_prev_price", F.col("prev_price").isNotNull().cast("double"))
     out = out.withColumn("has_name", F.col("name").isNotNull().cast("double"))
-    out = out.fillna(filled)
+    out = out.fillna(filled).fillna({c: "unknown" for c in CATEGORIES})
     for c in FEATURES:
         out = out.withColumn(c, F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))
     is_open = (~F.col("_status").isin(WON_STATUS, LOST_STATUS)) & (F.col("_deleted") == F.lit(False))
-    return out.select("id", label.alias("label"), is_open.alias("is_open"), *FEATURES)
+    return out.select("id", label.alias("label"), is_open.alias("is_open"), *FEATURES, *CATEGORIES)
 
 
 def fit_win_model(train: DataFrame) -> PipelineModel:
-    """Standardized features and L2-regularized logistic regression."""
+    """One-hot categories, standardized counts, L2-regularized logistic regression.
+
+    Categories unseen in training fall into their own bucket when scoring.
+    """
     stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_ix" for c in CATEGORIES],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="counts"),
+        StandardScaler(inputCol="counts", outputCol="counts_std", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["counts_std", *[f"{c}_oh" for c in CATEGORIES]], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05),
     ]
     return Pipeline(stages=stages).fit(train)
 
