@@ -167,3 +167,21 @@ def load_append(stored: DataFrame | None, batch: DataFrame, key: str = "id") ->
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+               properties: dict[str, str] | None = None, batch_size: int = 10_000) -> None:
+    """Writes a table to a relational database over JDBC.
+
+    Partitions write in parallel, each in batches of ``batch_size`` rows;
+    the driver class and credentials go in ``properties``.
+    """
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.jdbc(url=url, table=table, mode=mode, properties=props)
+
+
+def write_layers_jdbc(spark: SparkSession, url: str, tables: dict[str, DataFrame],
+                      properties: dict[str, str] | None = None) -> None:
+    """Writes raw, staging and mart tables (``"schema.name" -> frame``), each replaced whole."""
+    for name, df in tables.items():
+        write_jdbc(df, url, name, "overwrite", properties)
