@@ -77,6 +77,10 @@ class TableStore:
             self._cache = [Commit(**r.asDict()) for r in df.collect()]
         return self._cache
 
+    def refresh(self) -> None:
+        """Forgets cached commits, e.g. after another writer committed."""
+        self._cache = None
+
     def last_seq(self, entity: str) -> int:
         seqs = [c.seq for c in self.commits() if c.entity == entity]
         return max(seqs) if seqs else 0

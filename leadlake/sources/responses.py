@@ -172,9 +172,9 @@ def next_link(body: str | Column = "body") -> Column:
     return F.get_json_object(b, "$._links.next.href")
 
 
-def missing_pages(responses: DataFrame) -> DataFrame:
+def missing_pages(responses: DataFrame, settled: DataFrame | None = None) -> DataFrame:
     """Next-page links of settled ok pages for which no response row exists."""
-    settled = settle_responses(responses).where(F.col("outcome") == OK)
+    settled = (settled if settled is not None else settle_responses(responses)).where(F.col("outcome") == OK)
     links = settled.select(
         "extract_id", "entity", next_link().alias("next_url")
     ).where(F.col("next_url").isNotNull()).distinct()
@@ -216,7 +216,12 @@ def settled_records(responses: DataFrame, entity: str) -> DataFrame:
     it wraps the account under ``_embedded.account``.
     """
     pages = responses.where(F.col("entity") == entity)
-    settled = settle_responses(pages).where(F.col("outcome") == OK)
+    return records_of_settled(settle_responses(pages).where(F.col("outcome") == OK), entity)
+
+
+def records_of_settled(settled: DataFrame, entity: str) -> DataFrame:
+    """Records of already settled ok responses of ``entity`` (see ``settled_records``)."""
+    settled = settled.where(F.col("entity") == entity)
     sel = ENTITY_SELECTORS[entity]
     recs = record_texts(settled.select("extract_id", "entity", "url", "page", "body"), sel)
     if entity == "account":

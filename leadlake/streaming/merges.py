@@ -122,7 +122,7 @@ def merge_changes_batch(spark: SparkSession, target: str, batch: DataFrame, batc
     if store.last_seq("_stream") >= seq:
         return
     load_entities(spark, batch, target, raise_errors=False)
-    store = TableStore(spark, target)
+    store.refresh()
     rebuild_marts(spark, store, target)
     store.commit("_stream", seq, f"stream-{seq:06d}", {}, None)
 
