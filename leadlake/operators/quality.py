@@ -48,16 +48,27 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     return join_small(child.where(F.col(column).isNotNull()), keys, column, "left_anti")
 
 
+def compare_totals(left: DataFrame, left_measure: str, right: DataFrame) -> DataFrame:
+    """One row: ``left_total`` (sum of a measure, null as 0) and ``right_total`` (rows).
+
+    Both totals come from one aggregate over a union, so no join of the two
+    one-row results is needed.
+    """
+    zero = F.lit(0).cast("bigint")
+    both = left.select(F.col(left_measure).cast("bigint").alias("m"), zero.alias("f")).unionByName(
+        right.select(zero.alias("m"), F.lit(1).cast("bigint").alias("f"))
+    )
+    return both.agg(
+        F.coalesce(F.sum("m"), zero).cast("bigint").alias("left_total"),
+        F.coalesce(F.sum("f"), zero).cast("bigint").alias("right_total"),
+    )
+
+
 def check_count_preserved(mart: DataFrame, measure: str, fct: DataFrame) -> DataFrame:
     """One row (mart_total, fact_total) when the mart's summed ``measure`` differs
     from the fact's row count; a null sum counts as 0."""
-    zero = F.lit(0).cast("bigint")
-    both = mart.select(F.col(measure).cast("bigint").alias("m"), zero.alias("f")).unionByName(
-        fct.select(zero.alias("m"), F.lit(1).cast("bigint").alias("f"))
-    )
-    totals = both.agg(
-        F.coalesce(F.sum("m"), zero).cast("bigint").alias("mart_total"),
-        F.coalesce(F.sum("f"), zero).cast("bigint").alias("fact_total"),
+    totals = compare_totals(mart, measure, fct).select(
+        F.col("left_total").alias("mart_total"), F.col("right_total").alias("fact_total")
     )
     return totals.where(F.col("mart_total") != F.col("fact_total"))
 

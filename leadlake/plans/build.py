@@ -121,6 +121,16 @@ CHECK_COUNT_PRESERVED_SQL = f"""
 select * from ({M.LEAD_TOTALS_SQL}) where mart_total <> fact_total
 """
 
+# Stored objects after a build: staging views and mart tables, unprefixed.
+MATERIALIZE_LAYERS_SQL = """
+select * from (values
+    ('staging', 'stg_leads', 'view'), ('staging', 'stg_users', 'view'),
+    ('staging', 'stg_statuses', 'view'), ('marts', 'fct_leads', 'table'),
+    ('marts', 'dim_managers', 'table'), ('marts', 'dim_stages', 'table'),
+    ('marts', 'mart_leads_by_stage', 'table'), ('marts', 'mart_leads_monthly', 'table')
+) as t(layer, name, kind)
+"""
+
 # Staging views in Spark SQL over the raw tables registered in raw_data.
 _LEAD_ORDER_SPARK = ", ".join(f"{c} DESC NULLS LAST" for c in version_order(LEAD_SCALARS))
 STAGING_VIEW_SQL = {
