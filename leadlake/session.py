@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC month buckets, adaptive re-planning of
-# joins and partition counts, and skew splitting for the hot-manager key.
+# joins and partition counts, skew splitting for the hot-manager key, and
+# streaming state kept in RocksDB on local disk rather than on the heap (the
+# event-id de-duplication state grows with the number of ids).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
