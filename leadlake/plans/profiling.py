@@ -111,25 +111,36 @@ def late_rows(feed: DataFrame, cursor: str) -> DataFrame:
     return joined.where(F.col(cursor) < F.col("prev_max"))
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON text: equal rows give equal digests.
+
+    Counting distinct digests shuffles 32 bytes per row instead of whole rows
+    with their nested arrays; a false match needs a SHA-256 collision.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
+
+
 def feed_quality(feed: DataFrame, table_name: str, cursor: str) -> DataFrame:
-    """One profile row for a raw feed."""
+    """One profile row for a raw feed.
+
+    Row count, distinct ids, distinct rows and null cursors come from one
+    aggregate pass; late rows from a second, small one.
+    """
     basic = feed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("id").alias("distinct_ids"),
+        F.countDistinct(row_digest(feed)).alias("distinct_rows"),
         F.count(F.when(F.col(cursor).isNull(), 1)).alias("null_cursor"),
     )
-    distinct_rows = feed.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     late = late_rows(feed, cursor).agg(F.count(F.lit(1)).alias("late_rows"))
-    # Three one-row aggregates side by side, combined by one more aggregate
+    # Two one-row aggregates side by side, combined by one more aggregate
     # over their union rather than a join.
+    nulls = F.lit(None).cast("bigint")
     parts = [
-        basic.select("rows", "distinct_ids", "null_cursor",
-                     F.lit(None).cast("bigint").alias("distinct_rows"),
-                     F.lit(None).cast("bigint").alias("late_rows")),
-        distinct_rows.select(*[F.lit(None).cast("bigint").alias(c) for c in ("rows", "distinct_ids", "null_cursor")],
-                             "distinct_rows", F.lit(None).cast("bigint").alias("late_rows")),
-        late.select(*[F.lit(None).cast("bigint").alias(c) for c in ("rows", "distinct_ids", "null_cursor", "distinct_rows")],
-                    "late_rows"),
+        basic.select(*[F.col(c).cast("bigint").alias(c) for c in ("rows", "distinct_ids", "null_cursor", "distinct_rows")],
+                     nulls.alias("late_rows")),
+        late.select(*[nulls.alias(c) for c in ("rows", "distinct_ids", "null_cursor", "distinct_rows")],
+                    F.col("late_rows").cast("bigint")),
     ]
     one = reduce(DataFrame.unionByName, parts).agg(
         *[F.max(c).alias(c) for c in ("rows", "distinct_ids", "null_cursor", "distinct_rows", "late_rows")]
