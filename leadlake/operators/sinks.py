@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +55,12 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[Commit] | None = None
-        # An empty append creates the commit log with its schema, so readers
-        # never meet a missing folder.
-        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_dir())
+        try:
+            self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir())
+        except AnalysisException:
+            # A new store: an empty append creates the commit log with its
+            # schema, so readers never meet a missing folder.
+            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_dir())
 
     # ---------------------------------------------------------------- paths
     def version_path(self, table: str, load_id: str) -> str:

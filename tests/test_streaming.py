@@ -77,3 +77,26 @@ def test_stage_counts_stream_equals_batch(spark):
     got = {tuple(r) for r in store.current("stage_counts").collect()}
     want = {tuple(r) for r in stage_counts(latest_per_key(leads, "id")).collect()}
     assert got == want
+
+
+def test_continuous_load_resumes_and_matches_batch(spark):
+    from leadlake.plans.pipeline import load_entities
+    from leadlake.streaming.merges import entity_state, stream_merge_changes
+
+    responses = spark.read.parquet(os.path.join(data_dir("sf0.01"), "api_responses.parquet"))
+    base = tempfile.mkdtemp(prefix="leadlake-merge-stream-")
+    landing = os.path.join(base, "landing")
+    target, ck = os.path.join(base, "tables"), os.path.join(base, "ck")
+
+    def src():
+        return read_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
+
+    _land(responses, landing, 2, only={0})
+    stream_merge_changes(spark, src(), target, ck)
+    _land(responses, landing, 2, only={1})
+    streamed = {tuple(r) for r in entity_state(spark, stream_merge_changes(spark, src(), target, ck)).collect()}
+
+    batch_target = os.path.join(base, "batch")
+    load_entities(spark, responses, batch_target, raise_errors=False)
+    batch = {tuple(r) for r in entity_state(spark, TableStore(spark, batch_target)).collect()}
+    assert streamed == batch and len(batch) == 4
