@@ -61,10 +61,11 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     ).distinct().checkpoint()
     for _ in range(MAX_ROUNDS):
         before = e
-        e = _large_star(e).checkpoint()
-        e = _small_star(e).checkpoint()
-        changed = e.exceptAll(before).limit(1).count() + before.exceptAll(e).limit(1).count()
-        if changed == 0:
+        # One reliable checkpoint per round: the large star reads a
+        # checkpointed frame, so lineage never grows past two steps.
+        e = _small_star(_large_star(e)).checkpoint()
+        # Both frames are sets, so equal sizes and no new edge mean no change.
+        if e.count() == before.count() and e.exceptAll(before).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
