@@ -38,23 +38,29 @@ COMMIT_SCHEMA = T.StructType(
 
 
 @dataclass(frozen=True)
-class Commit:
-    entity: str
-    seq: int
-    load_id: str
-    table_name: str
-    mode: str
-    rows: int | None
-    cursor: int | None
+class TableState:
+    """Latest commit of one table, and its latest full (non-append) write."""
+
+    last_seq: int
+    last_load_id: str
+    last_mode: str
+    full_load_id: str | None
 
 
 class TableStore:
-    """Raw tables and cursors below one shared folder."""
+    """Raw tables and cursors below one shared folder.
+
+    Each table lives in ``<root>/<table>/_version=v<load id>/`` folders; the
+    commit log ``<root>/_commits`` has one row per table written by a load.
+    Only a summary of the log comes to the driver: the latest commit per
+    entity and per table. Load ids of one table sort in load order.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: list[Commit] | None = None
+        self._entities: dict[str, tuple[int, int | None]] | None = None
+        self._tables: dict[str, TableState] = {}
         try:
             self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir())
         except AnalysisException:
@@ -63,50 +69,61 @@ class TableStore:
             self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_dir())
 
     # ---------------------------------------------------------------- paths
+    def table_dir(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
     def version_path(self, table: str, load_id: str) -> str:
-        return f"{self.root}/{table}/_load_id={load_id}"
+        return f"{self.table_dir(table)}/_version=v{load_id}"
 
     def _commit_dir(self) -> str:
         return f"{self.root}/{COMMITS}"
 
     # ---------------------------------------------------------------- commits
-    def commits(self) -> list[Commit]:
-        """All commit rows (a few per load; collected as metadata).
-
-        A load repeated after a crash may append its commit rows twice; they
-        are identical and counted once.
-        """
-        if self._cache is None:
-            df = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir()).distinct()
-            self._cache = [Commit(**r.asDict()) for r in df.collect()]
-        return self._cache
+    def _summary(self) -> None:
+        """Reduces the commit log in Spark to one row per entity and per table."""
+        if self._entities is not None:
+            return
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir())
+        top = log.groupBy("entity").agg(F.max("seq").alias("seq"))
+        ent = log.join(top, ["entity", "seq"]).groupBy("entity", "seq").agg(F.max("cursor").alias("cursor"))
+        self._entities = {r.entity: (r.seq, r.cursor) for r in ent.collect()}
+        tab = log.where(F.col("table_name").isNotNull()).groupBy("table_name").agg(
+            F.max(F.struct("seq", "load_id", "mode")).alias("last"),
+            F.max(F.when(F.col("mode") != "append", F.struct("seq", "load_id"))).alias("full"),
+        )
+        self._tables = {
+            r.table_name: TableState(r.last.seq, r.last.load_id, r.last.mode,
+                                     r.full.load_id if r.full is not None else None)
+            for r in tab.collect()
+        }
 
     def refresh(self) -> None:
-        """Forgets cached commits, e.g. after another writer committed."""
-        self._cache = None
+        """Forgets the cached summary, e.g. after another writer committed."""
+        self._entities = None
+        self._tables = {}
 
     def last_seq(self, entity: str) -> int:
-        seqs = [c.seq for c in self.commits() if c.entity == entity]
-        return max(seqs) if seqs else 0
+        self._summary()
+        return self._entities.get(entity, (0, None))[0]
 
     def cursor(self, entity: str) -> int | None:
         """The entity's cursor after its latest commit."""
-        mine = [c for c in self.commits() if c.entity == entity]
-        if not mine:
-            return None
-        top = max(c.seq for c in mine)
-        vals = [c.cursor for c in mine if c.seq == top and c.cursor is not None]
-        return max(vals) if vals else None
+        self._summary()
+        return self._entities.get(entity, (0, None))[1]
 
     def commit(self, entity: str, seq: int, load_id: str, tables: dict[str, tuple[str, int | None]],
                cursor: int | None) -> None:
-        """Appends the commit rows of one load (one per table it wrote) in one file."""
+        """Appends the commit rows of one load (one per table it wrote) in one file.
+
+        A load repeated after a crash may append identical rows again; the
+        summary reads them as one.
+        """
         rows_ = [(entity, seq, load_id, table, mode, rows, cursor) for table, (mode, rows) in tables.items()]
         if not rows_:
             rows_ = [(entity, seq, load_id, None, "empty", 0, cursor)]
         df = self.spark.createDataFrame(rows_, COMMIT_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self._commit_dir())
-        self._cache = None
+        self.refresh()
 
     # ---------------------------------------------------------------- tables
     def write_version(self, table: str, df: DataFrame, load_id: str) -> str:
@@ -115,28 +132,29 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def _table_commits(self, table: str) -> list[Commit]:
-        return sorted((c for c in self.commits() if c.table_name == table), key=lambda c: c.seq)
-
     def current(self, table: str) -> DataFrame | None:
         """The table as of the latest commit, or None if never loaded.
 
-        A replaced or merged table is its latest folder; an appended table is
-        the union of the folders of all its committed loads since the last
-        full write.
+        A replaced or merged table is its latest folder. An appended table is
+        every folder from its last full write up to its latest commit, read
+        as one partitioned folder and pruned by version; a folder written by
+        a load that has not committed yet lies beyond the range.
         """
-        mine = self._table_commits(table)
-        if not mine:
+        self._summary()
+        state = self._tables.get(table)
+        if state is None:
             return None
-        start = 0
-        for i, c in enumerate(mine):
-            if c.mode != "append":
-                start = i
-        paths = [self.version_path(table, c.load_id) for c in mine[start:]]
-        return self.spark.read.parquet(*paths)
+        if state.last_mode != "append":
+            return self.spark.read.parquet(self.version_path(table, state.last_load_id))
+        versions = self.spark.read.option("basePath", self.table_dir(table)).parquet(self.table_dir(table))
+        cond = F.col("_version") <= F.lit(f"v{state.last_load_id}")
+        if state.full_load_id is not None:
+            cond = cond & (F.col("_version") >= F.lit(f"v{state.full_load_id}"))
+        return versions.where(cond).drop("_version")
 
     def tables(self) -> list[str]:
-        return sorted({c.table_name for c in self.commits() if c.table_name})
+        self._summary()
+        return sorted(self._tables)
 
 
 def load_replace(batch: DataFrame) -> DataFrame:
