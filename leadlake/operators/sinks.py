@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadlake.operators.joins import join_small
+from leadlake.operators.joins import join_small, split_by_keys
 from leadlake.operators.versions import first_delivery, latest_per_key
 
 COMMITS = "_commits"
@@ -164,9 +164,16 @@ def load_replace(batch: DataFrame) -> DataFrame:
 
 
 def load_merge(stored: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Merge: upsert whole rows by key; stored rows absent from the batch stay."""
-    allrows = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
-    return latest_per_key(allrows, key)
+    """Merge: upsert whole rows by key; stored rows absent from the batch stay.
+
+    Only stored rows of the batch's keys compete with the batch; the rest are
+    carried over without a shuffle.
+    """
+    if stored is None:
+        return latest_per_key(batch, key)
+    touched, untouched = split_by_keys(stored, batch.select(key).distinct(), key)
+    winners = latest_per_key(touched.unionByName(batch, allowMissingColumns=True), key)
+    return untouched.unionByName(winners, allowMissingColumns=True)
 
 
 def merge_children(stored: DataFrame | None, children: DataFrame, root_keys: DataFrame,

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.operators.sinks import TableStore
-from leadlake.operators.versions import LEAD_SCALARS, latest_per_key
+from leadlake.operators.sinks import TableStore, load_merge
+from leadlake.operators.versions import LEAD_SCALARS
 from leadlake.plans import marts as M
 from leadlake.plans import staging as S
 from leadlake.plans.build import materialize
@@ -48,10 +48,8 @@ def merge_lead_batch(spark: SparkSession, store: TableStore, batch: DataFrame, b
     if store.last_seq("leads") >= seq:
         return
     rows = batch.select(*LEAD_SCALARS)
-    stored = store.current("current_leads")
-    both = rows if stored is None else stored.unionByName(rows)
     load_id = f"leads-{seq:06d}"
-    path = store.write_version("current_leads", latest_per_key(both, "id"), load_id)
+    path = store.write_version("current_leads", load_merge(store.current("current_leads"), rows, "id"), load_id)
     store.write_version("stage_counts", stage_counts(spark.read.parquet(path)), load_id)
     store.commit("leads", seq, load_id, {"current_leads": ("merge", None), "stage_counts": ("replace", None)}, None)
 
