@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.operators.sinks import TableStore, load_merge
-from leadlake.operators.versions import LEAD_SCALARS
+from leadlake.operators.joins import split_by_keys
+from leadlake.operators.sinks import TableStore
+from leadlake.operators.versions import LEAD_SCALARS, latest_per_key
 from leadlake.plans import marts as M
 from leadlake.plans import staging as S
 from leadlake.plans.build import materialize
@@ -43,14 +44,36 @@ def stage_counts(current: DataFrame) -> DataFrame:
 
 
 def merge_lead_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Upserts one micro-batch of lead versions and rewrites the stage counts."""
+    """Upserts one micro-batch of lead versions and updates the stage counts.
+
+    Only stored leads whose ids occur in the batch compete with it; the
+    counts change by the touched leads' new live stages minus their old ones,
+    so neither the current table nor the counts are recomputed in full.
+    """
     seq = batch_id + 1
     if store.last_seq("leads") >= seq:
         return
     rows = batch.select(*LEAD_SCALARS)
     load_id = f"leads-{seq:06d}"
-    path = store.write_version("current_leads", load_merge(store.current("current_leads"), rows, "id"), load_id)
-    store.write_version("stage_counts", stage_counts(spark.read.parquet(path)), load_id)
+    stored = store.current("current_leads")
+    if stored is None:
+        current = latest_per_key(rows, "id")
+        counts = stage_counts(current)
+    else:
+        touched, untouched = split_by_keys(stored, rows.select("id").distinct(), "id")
+        winners = latest_per_key(touched.unionByName(rows), "id")
+        current = untouched.unionByName(winners)
+        old = stage_counts(touched).withColumn("leads", -F.col("leads"))
+        counts = (
+            store.current("stage_counts")
+            .unionByName(old)
+            .unionByName(stage_counts(winners))
+            .groupBy("pipeline_id", "status_id")
+            .agg(F.sum("leads").cast("bigint").alias("leads"))
+            .where(F.col("leads") != 0)
+        )
+    store.write_version("current_leads", current, load_id)
+    store.write_version("stage_counts", counts, load_id)
     store.commit("leads", seq, load_id, {"current_leads": ("merge", None), "stage_counts": ("replace", None)}, None)
 
 
