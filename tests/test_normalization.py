@@ -68,3 +68,30 @@ def test_whole_numbers_and_text_are_kept_apart(spark):
     ).select(F.parse_json("record").alias("v"))
     got = [tuple(r) for r in df.select(*whole_or_text(F.col("v"), "$.price", "price")).collect()]
     assert got == [(12, None), (None, "n/a"), (None, "1.5"), (None, None), (None, None)]
+
+
+def test_split_children_paths_and_names(spark):
+    from leadlake.operators.nested import flatten_structs, split_children
+
+    schema = (
+        "id bigint, info struct<a:bigint, b:struct<c:string>>, "
+        "items array<struct<k:string, vals:array<struct<v:bigint>>>>, ids array<bigint>"
+    )
+    df = spark.createDataFrame(
+        [
+            (1, (10, ("x",)), [("p", [(1,), (2,)]), ("q", [])], [7, 8]),
+            (2, None, None, []),
+            (3, (30, None), [("r", None)], None),
+        ],
+        schema,
+    )
+    assert flatten_structs(df).columns == ["id", "info__a", "info__b__c"]
+    children = split_children(df, "t", "id")
+    assert sorted(children) == ["t__ids", "t__items", "t__items__vals"]
+    items = sorted(tuple(r) for r in children["t__items"].collect())
+    assert items == [(1, "0", "p"), (1, "1", "q"), (3, "0", "r")]
+    vals = sorted(tuple(r) for r in children["t__items__vals"].collect())
+    assert vals == [(1, "0.0", 1), (1, "0.1", 2)]
+    ids = sorted(tuple(r) for r in children["t__ids"].collect())
+    assert ids == [(1, "0", 7), (1, "1", 8)]
+    assert "t__ids" not in split_children(df, "t", "id", scalar_arrays=False)
