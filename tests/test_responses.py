@@ -10,7 +10,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadlake.plans.pipeline import load_entities, read_run_log
 from leadlake.operators.sinks import TableStore
@@ -130,3 +129,17 @@ def test_page_records_match_reference_json(spark):
         for e, u, a, p, rec in duck_over(root).execute(PAGE_RECORDS_SQL).fetchall()
     )
     assert got == want and os.path.isdir(root)
+
+
+def test_fetch_outcome_summary(spark, pages):
+    from leadlake.plans.profiling import api_error_summary
+
+    got = {r.entity: (r.attempts, r.throttled, r.failed, r.empty) for r in api_error_summary(pages).collect()}
+    assert got == {
+        "leads": (3, 1, 0, 0),
+        "contacts": (1, 0, 0, 1),
+        "companies": (1, 0, 0, 0),
+        "tasks": (1, 0, 0, 0),
+        "events": (1, 0, 1, 0),
+        "pipelines": (2, 0, 0, 0),
+    }
