@@ -143,3 +143,20 @@ def test_fetch_outcome_summary(spark, pages):
         "events": (1, 0, 1, 0),
         "pipelines": (2, 0, 0, 0),
     }
+
+
+def test_account_scan_reads_both_body_shapes(spark):
+    from leadlake.sources.responses import scan_account
+
+    wrapped = json.dumps({"_embedded": {"account": [{"id": 5, "name": "Old", "currency": "UZS",
+                                                     "is_api_filter_enabled": False}]}})
+    bare = json.dumps({"id": 5, "name": "New", "currency": "USD", "is_api_filter_enabled": True})
+    responses = _rows(spark, [
+        (1, "account", 1, "/account", 1, 200, wrapped),
+        (2, "account", 1, "/account", 1, 200, bare),
+        (3, "account", 1, "/account", 1, 500, None),
+    ])
+    assert [tuple(r) for r in scan_account(responses).collect()] == [(5, "New", "USD", True, 2)]
+    assert [tuple(r) for r in scan_account(responses.where("extract_id = 1")).collect()] == [
+        (5, "Old", "UZS", False, 1)
+    ]
