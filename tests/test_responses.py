@@ -160,3 +160,10 @@ def test_account_scan_reads_both_body_shapes(spark):
     assert [tuple(r) for r in scan_account(responses.where("extract_id = 1")).collect()] == [
         (5, "Old", "UZS", False, 1)
     ]
+
+
+def test_pipeline_scan_keeps_latest_stage_list(pages):
+    from leadlake.sources.responses import scan_pipelines
+
+    got = sorted((r.pipeline_id, r.status_id, r.position) for r in scan_pipelines(pages).collect())
+    assert got == [(7, 1, 0), (7, 2, 1)]
