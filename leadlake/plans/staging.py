@@ -105,12 +105,15 @@ def stg_statuses(crm_pipelines: DataFrame) -> DataFrame:
 
 
 def run_stg_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Staged leads of the raw lead feed in ``root``."""
     return stg_leads(read_raw(spark, root, "lead_feed"))
 
 
 def run_stg_users(spark: SparkSession, root: str) -> DataFrame:
+    """Staged users of the raw user snapshots in ``root``."""
     return stg_users(read_raw(spark, root, "crm_users"))
 
 
 def run_stg_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Staged pipeline stages of the raw pipeline snapshots in ``root``."""
     return stg_statuses(read_raw(spark, root, "crm_pipelines"))
