@@ -166,14 +166,17 @@ def ingest_lag(feed: DataFrame, table_name: str, cursor: str) -> DataFrame:
 
 
 def run_api_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch outcomes per entity and UTC day."""
     return api_error_summary(read_raw(spark, root, "api_responses"))
 
 
 def run_raw_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per raw feed."""
     parts = [feed_quality(read_raw(spark, root, t), t, c) for t, c in FEED_CURSORS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def run_ingest_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Landing delay per raw feed."""
     parts = [ingest_lag(read_raw(spark, root, t), t, c) for t, c in FEED_CURSORS.items()]
     return reduce(DataFrame.unionByName, parts)
