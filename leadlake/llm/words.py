@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space that separates words, as a regular-expression class body.
 SPACE_CLASS = r"\x20\x09-\x0D"
@@ -43,7 +44,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
     """Consecutive parts of ``texts`` with their first index, each of about ``max_bytes``."""
     if not len(texts):
         return
-    ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64))
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     start = 0
     while start < len(texts):
         base = ends[start - 1] if start else 0
@@ -64,7 +65,7 @@ class WordHasher:
 
     def __call__(self, texts: pa.Array) -> Words:
         """Word hashes of ``texts``; a null text has no words."""
-        texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         at = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         if at[-1] == at[0]:
