@@ -4,14 +4,14 @@ Two documents are linked when the Jaccard similarity of their sets of word runs
 reaches a bound. The join goes from cheap to exact:
 
 1. Documents with equal sets form one class, kept once.
-2. Classes that share their lowest run, as near copies mostly do, form groups of
-   bounded size. A group is stored as the union of its members' probe runs.
-3. Sets above the bound must share a probe run: the lowest runs of a set, so many
-   that leaving all of them out would break the bound. A group overlaps another
-   at all, and can hold a link to it, only if their unions do.
+2. Classes whose smallest run hash agrees, as it mostly does for near copies, form
+   groups of bounded size. A group is stored as the union of its members' probe runs.
+3. Sets above the bound must share a probe run: the first runs of a set, so many
+   that leaving all of them out would break the bound. Two groups can hold a link
+   only if their unions overlap, and a group within itself only if members do.
 4. Only such pairs of groups are opened, and their full sets are compared.
 
-"Lowest" is an order that puts runs found in many documents last, so texts that
+"First" is an order that puts runs found in many documents last, so texts that
 share a common passage and nothing else do not meet. The order affects only
 speed; any order gives the same links.
 
@@ -22,6 +22,7 @@ rows are equal sets; an empty table stays empty; extra columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,7 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlake.llm.words import Words, WordHasher, distinct_sets, shingles, text_slices
+from leadlake.llm.words import (
+    MAP_BITS, Words, WordHasher, bit_map, distinct_sets, in_map, shingles, text_slices,
+)
 from leadlake.operators.graph import connected_components
 from leadlake.session import fresh_dir
 from leadlake.sources.tables import read_raw
@@ -40,10 +43,8 @@ MIN_PERCENT = 90
 # Members and runs of a group; larger crowds are split over several groups.
 GROUP_DOCS = 64
 GROUP_RUNS = 1 << 18
-# Runs held as common, at most; each is in more than one of this many of all runs.
-MAX_COMMON = 1 << 18
-# Documents of a slice of text that share a run before the slice reports it.
-REPORT_FROM = 4
+# Runs that the map of repeated runs may hold, so that few others fall on a set bit.
+MAP_RUNS = MAP_BITS >> 3
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -56,42 +57,41 @@ def _sets(texts: pa.Array, hasher: WordHasher, size: int) -> Words:
     return distinct_sets(shingles(hasher(texts), size))
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _repeated_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
         for _, texts in text_slices(batch.column(0), 16 << 20):
             runs, counts = np.unique(_sets(texts, hasher, size).hashes, return_counts=True)
-            often = counts >= REPORT_FROM
-            yield pa.RecordBatch.from_pydict({
-                "run": np.append(runs[often].view(np.int64), 0), "n": np.append(counts[often], 0).astype(np.int64),
-                "n_all": np.append(np.zeros(often.sum(), dtype=np.int64), counts.sum())})
+            again = counts > 1
+            yield pa.RecordBatch.from_pydict({"run": runs[again].view(np.int64), "n": counts[again].astype(np.int64)})
 
 
-def common_runs(docs: DataFrame, size: int) -> np.ndarray:
-    """Runs of many documents, at most ``MAX_COMMON``, as sorted hashes.
+def repeated_run_map(spark: SparkSession, docs: DataFrame, size: int) -> np.ndarray:
+    """A bit map of the runs that recur most, of fixed size however many documents there are.
 
-    A run is common above the total number of runs divided by ``MAX_COMMON``, so
-    there cannot be more than that many.
+    Counts are taken over slices of all texts. The least count that enters the map
+    is set so that at most ``MAP_RUNS`` runs do.
     """
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(
-        partial(_count_runs, size=size), "run long, n long, n_all long").groupBy("run").agg(
-        F.sum("n").alias("n"), F.sum("n_all").alias("n_all")).persist()
-    least = (counted.agg(F.sum("n_all")).first()[0] or 0) / MAX_COMMON
-    rows = counted.where((F.col("n") > least) & (F.col("n") > GROUP_DOCS)).select("run").toPandas()
-    counted.unpersist()
-    return np.sort(rows["run"].to_numpy(dtype=np.int64).view(np.uint64))
-
-
-def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int, percent: int):
+    counted = _stored(spark, docs.select("text").mapInArrow(
+        partial(_repeated_runs, size=size), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")), "repeated-runs")
+    sizes = counted.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).count().orderBy(F.desc("n")).collect()
+    least, held = 1 << 62, 0
+    for row in sizes:
+        held += row["count"]
+        if held > MAP_RUNS:
+            break
+        least = row["n"]
+    return bit_map(counted.where(F.col("n") >= least), "run")
+
+
+def _describe(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, size: int, percent: int):
     hasher = WordHasher()
     for batch in batches:
         for start, texts in text_slices(batch.column(1)):
             sets = _sets(texts, hasher, size)
             n = np.diff(sets.first)
-            at = np.minimum(np.searchsorted(common, sets.hashes), max(len(common) - 1, 0))
-            late = common[at] == sets.hashes if len(common) else np.zeros(len(sets.hashes), dtype=bool)
             texts_of = np.repeat(np.arange(len(n)), n)
-            order = np.lexsort((sets.hashes, late, texts_of))
+            order = np.lexsort((sets.hashes, in_map(sets.hashes, repeated), texts_of))
             rank = np.arange(len(order)) - np.repeat(sets.first[:-1], n)
             # A set above the bound keeps at least this many runs of n in common.
             probes = n - -(-percent * n // 100) + 1
@@ -101,8 +101,10 @@ def _describe(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int,
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)]) for x in
                     (sets.hashes, (sets.hashes ^ np.uint64(0x5851F42D4C957F2D)) * (sets.hashes | np.uint64(1)))]
             a, b = ((s[sets.first[1:]] - s[sets.first[:-1]]).view(np.int64) for s in sums)
+            smallest = np.append(sets.hashes, np.uint64(0))[sets.first[:-1]].view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0)[start:start + len(texts)], "n_runs": n.astype(np.int64), "sum_a": a, "sum_b": b,
+                "smallest": smallest,
                 "probes": pa.ListArray.from_arrays(pa.array(ends), pa.array(sets.hashes[order][chosen].view(np.int64)))})
 
 
@@ -176,34 +178,37 @@ def similar_components(spark: SparkSession, docs: DataFrame, size: int = RUN_WOR
                        percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: n_shingles, and component_id, the smallest doc_id that links lead to."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    common = common_runs(docs, size)
+    repeated = repeated_run_map(spark, docs, size)
     sets = _stored(spark, docs.mapInArrow(
-        partial(_describe, common=common, size=size, percent=percent),
-        "doc_id long, n_runs long, sum_a long, sum_b long, probes array<long>"), "run-sets")
+        partial(_describe, repeated=repeated, size=size, percent=percent),
+        "doc_id long, n_runs long, sum_a long, sum_b long, smallest long, probes array<long>"), "run-sets")
 
     same_set = ["n_runs", "sum_a", "sum_b"]
     classes = sets.where("n_runs > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     heads = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    # Groups: the classes of one lowest run, by size, split at the limits.
-    crowd = Window.partitionBy("lowest").orderBy("n_runs", "doc_id")
+    # Groups: the classes of one smallest run and of like size, split at the limits.
+    # Linked sets are of the same or neighbouring size steps.
+    heads = heads.withColumn("step", F.floor(F.log("n_runs") / math.log(100 / percent)))
+    crowd = Window.partitionBy("smallest", "step").orderBy("n_runs", "doc_id")
     runs_before = F.sum("n_runs").over(crowd.rowsBetween(Window.unboundedPreceding, -1))
     part = F.greatest(F.row_number().over(crowd) / GROUP_DOCS, F.coalesce(runs_before, F.lit(0)) / GROUP_RUNS)
-    grouped = heads.withColumn("lowest", F.col("probes")[0])
-    members = _stored(spark, grouped.select(
-        "doc_id", "n_runs", "probes", F.xxhash64("lowest", F.floor(part)).alias("group_id")), "run-groups")
+    members = _stored(spark, heads.select(
+        "doc_id", "n_runs", "probes", F.xxhash64("smallest", "step", F.floor(part)).alias("group_id")), "run-groups")
     spans = members.groupBy("group_id").agg(
-        F.min("n_runs").alias("least"), F.max("n_runs").alias("most"), F.count("*").alias("n_docs"))
-    unions = members.select("group_id", F.explode("probes").alias("run")).distinct()
+        F.min("n_runs").alias("least"), F.max("n_runs").alias("most"))
+    unions = members.select("group_id", F.explode("probes").alias("run")).groupBy("group_id", "run").agg(
+        F.count("*").alias("n_docs"))
 
-    # Pairs of groups that share a run; a group of several documents is also paired with itself.
+    # Pairs of groups that share a run, a group whose members do paired with itself.
     left, right = unions.alias("a"), unions.alias("b")
     meeting = left.join(right, (F.col("a.run") == F.col("b.run")) & (F.col("a.group_id") < F.col("b.group_id"))).select(
         F.col("a.group_id").alias("left_id"), F.col("b.group_id").alias("right_id")).distinct()
     a, b = (spans.select(*[F.col(c).alias(f"{side}_{c[:5]}") for c in ("group_id", "least", "most")]) for side in "ab")
     close = meeting.join(a, F.col("left_id") == F.col("a_group")).join(b, F.col("right_id") == F.col("b_group")).where(
         (100 * F.col("a_most") >= percent * F.col("b_least")) & (100 * F.col("b_most") >= percent * F.col("a_least")))
-    alone = spans.where("n_docs > 1").select(F.col("group_id").alias("left_id"), F.col("group_id").alias("right_id"))
+    alone = unions.where("n_docs > 1").select(
+        F.col("group_id").alias("left_id"), F.col("group_id").alias("right_id")).distinct()
     pairs = _stored(spark, close.select("left_id", "right_id").unionByName(alone), "group-pairs")
 
     opened = pairs.select(F.explode(F.array("left_id", "right_id")).alias("group_id")).distinct()

@@ -13,10 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # White space that separates words, as a regular-expression class body.
 SPACE_CLASS = r"\x20\x09-\x0D"
 SLICE_BYTES = 4 << 20
+# Bits of a map of hashes: 8 MB, whatever it is made of.
+MAP_BITS = 1 << 26
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -120,3 +124,19 @@ def distinct_sets(hashes: Words) -> Words:
     new[1:] = (value[1:] != value[:-1]) | (text[1:] != text[:-1])
     kept = np.bincount(text[new], minlength=len(hashes.first) - 1)
     return Words(value[new], np.concatenate([[0], np.cumsum(kept)]).astype(np.int64))
+
+
+def bit_map(hashes: DataFrame, column: str) -> np.ndarray:
+    """A set of hashes as a bit map of fixed size; a few others may seem to be in it."""
+    place = f"shiftrightunsigned({column}, {65 - MAP_BITS.bit_length()})"
+    words = hashes.where(F.col(column).isNotNull()).groupBy(F.expr(f"cast({place} div 64 as int)").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({place} % 64 as int))")).alias("bits")).toPandas()
+    out = np.zeros(MAP_BITS // 64, dtype=np.int64)
+    out[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    return out.view(np.uint8)
+
+
+def in_map(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each hash seems to be in a map that ``bit_map`` made."""
+    place = (hashes >> np.uint64(65 - MAP_BITS.bit_length())).astype(np.int64)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
