@@ -64,8 +64,6 @@ class Encoder:
         for word, end in zip(spaced + others, ends.tolist()):
             found[word] = data[start:end]
             start = end
-        if len(self._memo) < MEMO_WORDS:
-            self._memo.update(found)
         return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -83,10 +81,13 @@ class Encoder:
             cut.append(words)
         if new:
             new = self._learn(list(new))
-        known = {**new}.get
-        return [
-            np.frombuffer(b"".join([memo[w] if w in memo else known(w) for w in words]), dtype="<u4") for words in cut
-        ]
+            memo.update(new)
+        of_word = memo.__getitem__
+        made = [np.frombuffer(b"".join(map(of_word, words)), dtype="<u4") for words in cut]
+        if len(memo) > MEMO_WORDS:
+            for word in new:
+                del memo[word]
+        return made
 
 
 @lru_cache(maxsize=2)
