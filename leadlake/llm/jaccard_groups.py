@@ -16,8 +16,8 @@ share a common passage and nothing else do not meet. The order affects only
 speed; any order gives the same links.
 
 Defined results for odd rows: a null or empty text has no runs, links to nothing
-and is its own component; a text shorter than a run counts as one run; repeated
-rows are equal sets; an empty table stays empty; extra columns are ignored.
+and is its own component; a text shorter than a run counts as one run; rows
+that share a ``doc_id`` are one document with the links of each; an empty table stays empty; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlake.llm.words import (
-    MAP_BITS, Words, WordHasher, bit_map, distinct_sets, in_map, shingles, text_slices,
+    MAP_BITS, Words, WordHasher, bit_map, distinct_sets, in_map, mix, shingles, text_slices,
 )
 from leadlake.operators.graph import connected_components
 from leadlake.session import fresh_dir
@@ -108,9 +108,16 @@ def _describe(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, size: int
                 "probes": pa.ListArray.from_arrays(pa.array(ends), pa.array(sets.hashes[order][chosen].view(np.int64)))})
 
 
-def _group_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _hash_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"hash": mix(batch.column(0).to_numpy().view(np.uint64)).view(np.int64)})
+
+
+def _group_sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        batch = batch.filter(pa.array(in_map(mix(ids), wanted)))
         for start, texts in text_slices(batch.column(1)):
             sets = _sets(texts, hasher, size)
             data = sets.hashes.tobytes()
@@ -213,8 +220,9 @@ def similar_components(spark: SparkSession, docs: DataFrame, size: int = RUN_WOR
 
     opened = pairs.select(F.explode(F.array("left_id", "right_id")).alias("group_id")).distinct()
     wanted = members.join(opened, "group_id", "left_semi").select("doc_id", "group_id")
-    texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = texts.mapInArrow(partial(_group_sets, size=size), "doc_id long, runs binary").join(wanted, "doc_id")
+    # A bit map picks the documents of opened groups, so no other text leaves its task.
+    picked = bit_map(wanted.select("doc_id").mapInArrow(_hash_ids, "hash long"), "hash")
+    full = docs.mapInArrow(partial(_group_sets, wanted=picked, size=size), "doc_id long, runs binary").join(wanted, "doc_id")
     full = _stored(spark, full.groupBy("group_id").agg(F.collect_list(F.struct("doc_id", "runs")).alias("docs")), "opened")
     a = full.select(F.col("group_id").alias("left_id"), F.col("docs").alias("left_docs"))
     b = full.select(F.col("group_id").alias("right_id"), F.col("docs").alias("right_docs"))
