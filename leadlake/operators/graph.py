@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from leadlake.session import shared_root
 
-# Rounds after which a non-converging run stops with an error.
-MAX_ROUNDS = 100
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Points the context's checkpoint folder at the session's shared root."""
@@ -59,7 +56,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     e = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).where(
         F.col("src") != F.col("dst")
     ).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         before = e
         # One reliable checkpoint per round: the large star reads a
         # checkpointed frame, so lineage never grows past two steps.
@@ -67,8 +64,6 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         # Both frames are sets, so equal sizes and no new edge mean no change.
         if e.count() == before.count() and e.exceptAll(before).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its smallest node.
     label = _undirected(e).groupBy("src").agg(F.min("dst").alias("md")).select(
         "src", F.least("md", "src").alias("component")

@@ -17,10 +17,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a side
-    that turns out to be large.
+    The count adds up per partition, so no row moves for the check.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_small(

@@ -178,20 +178,27 @@ def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     New columns become nullable columns (null on older rows); missing ones are
     null in the batch. A column whose batch type differs keeps the stored
-    type: batch values that cast cleanly are kept, the rest go to
-    ``<column>__text`` as text.
+    type: batch values that the stored type holds without change are kept, the
+    rest go to ``<column>__text`` as text.
     """
     stored_types = {f.name: f.dataType for f in stored.schema.fields}
-    cols: list[Column] = []
-    extra: list[Column] = []
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    cols: dict[str, Column] = {}
+    texts: dict[str, Column] = {}
     for f in batch.schema.fields:
-        want = stored_types.get(f.name)
-        if want is None or want == f.dataType:
-            cols.append(F.col(f"`{f.name}`"))
+        c, want = F.col(f"`{f.name}`"), stored_types.get(f.name, f.dataType)
+        cols[f.name] = c
+        if want == f.dataType:
             continue
-        c = F.col(f"`{f.name}`")
-        cast = c.try_cast(want)
-        cols.append(cast.alias(f.name))
-        extra.append(F.when(c.isNotNull() & cast.isNull(), c.cast("string")).alias(f"{f.name}{SEP}text"))
-    aligned = batch.select(*cols, *extra)
+        if isinstance(want, nested) or isinstance(f.dataType, nested):
+            cols[f.name] = F.lit(None).cast(want)
+            texts[f"{f.name}{SEP}text"] = F.to_json(c) if isinstance(f.dataType, nested) else c.cast("string")
+        else:
+            cast = c.try_cast(want)
+            same = cast.try_cast(f.dataType).eqNullSafe(c)
+            cols[f.name] = F.when(same, cast)
+            texts[f"{f.name}{SEP}text"] = F.when(~same, c.cast("string"))
+    for name, text in texts.items():
+        cols[name] = F.coalesce(text, cols[name]) if name in cols else text
+    aligned = batch.select(*[c.alias(name) for name, c in cols.items()])
     return stored.unionByName(aligned, allowMissingColumns=True)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlake.operators.nested import evolve_schema
 from leadlake.operators.joins import join_small, split_by_keys
 from leadlake.operators.versions import first_delivery, latest_per_key
 
@@ -146,7 +147,7 @@ class TableStore:
             return None
         if state.last_mode != "append":
             return self.spark.read.parquet(self.version_path(table, state.last_load_id))
-        versions = self.spark.read.option("basePath", self.table_dir(table)).parquet(self.table_dir(table))
+        versions = self.spark.read.option("basePath", self.table_dir(table)).option("mergeSchema", "true").parquet(self.table_dir(table))
         cond = F.col("_version") <= F.lit(f"v{state.last_load_id}")
         if state.full_load_id is not None:
             cond = cond & (F.col("_version") >= F.lit(f"v{state.full_load_id}"))
@@ -187,7 +188,7 @@ def merge_children(stored: DataFrame | None, children: DataFrame, root_keys: Dat
         return children
     keys = root_keys.select(F.col(root_keys.columns[0]).alias(root_key)).distinct()
     kept = stored.join(keys, root_key, "left_anti")
-    return kept.unionByName(children, allowMissingColumns=True)
+    return evolve_schema(kept, children)
 
 
 def load_append(stored: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:

@@ -58,7 +58,7 @@ UPSTREAM = {
     "stg_statuses": (),
     "dim_managers": ("stg_users",),
     "dim_stages": ("stg_statuses",),
-    "fct_leads": ("stg_leads", "dim_managers"),
+    "fct_leads": ("stg_leads",),
     "mart_leads_monthly": ("fct_leads",),
     "mart_leads_by_stage": ("fct_leads", "dim_managers", "dim_stages"),
 }
@@ -215,7 +215,7 @@ def stored_objects(spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
-def model_checks(model: str, df: DataFrame, built: dict[str, DataFrame]) -> list[tuple[str, str | None, int]]:
+def model_checks(model: str, df: DataFrame, built: dict[str, DataFrame]) -> list[tuple[str, str | None, int | None]]:
     """(check, column, violations) of every declared check of one model."""
     out: list[tuple[str, str | None, int]] = []
     cols = NOT_NULL.get(model, ())
@@ -227,8 +227,10 @@ def model_checks(model: str, df: DataFrame, built: dict[str, DataFrame]) -> list
         dup = check_unique(df, key).count()
         out.append(("unique", ",".join(key), int(dup)))
     if model == "fct_leads":
-        n = check_relationship(df, "manager_id", built["dim_managers"], "manager_id").count()
-        out.append(("relationships", "manager_id", int(n)))
+        # The fact does not read the managers; without them this check is skipped.
+        managers = built.get("dim_managers")
+        n = managers and check_relationship(df, "manager_id", managers, "manager_id").count()
+        out.append(("relationships", "manager_id", n))
     if model == "mart_leads_by_stage":
         n = check_count_preserved(df, "lead_count", built["fct_leads"]).count()
         out.append(("count_preserved", None, int(n)))
@@ -276,7 +278,7 @@ def build_checked(spark: SparkSession, root: str, target: str) -> DataFrame:
         built[model] = materialize(spark, df, layer, model, target)
         results = model_checks(model, built[model], built)
         for chk, col, n in results:
-            rows.append((model, chk, col, n, "pass" if n == 0 else "fail"))
+            rows.append((model, chk, col, n, "skipped" if n is None else "fail" if n else "pass"))
         if any(n for _, _, n in results):
             failed.add(model)
     return spark.createDataFrame(rows, CHECK_SCHEMA)

@@ -98,6 +98,10 @@ def run_stream_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- continuous load
 
 
+# Folder beside the stored tables that keeps every landed response.
+RESPONSES = "landed_responses"
+
+
 def statuses_from_store(store: TableStore) -> DataFrame | None:
     """Stages of the stored pipelines, shaped like the staging model."""
     child = store.current("pipelines___embedded__statuses")
@@ -117,7 +121,9 @@ def rebuild_marts(spark: SparkSession, store: TableStore, target: str) -> None:
     statuses = statuses_from_store(store)
     if leads is None:
         return
-    cols = [c for c in LEAD_SCALARS if c in leads.columns]
+    # A field that no record has had yet is null for all.
+    kinds = {"name": "string", "is_deleted": "boolean"}
+    cols = [F.col(c) if c in leads.columns else F.lit(None).cast(kinds.get(c, "bigint")).alias(c) for c in LEAD_SCALARS]
     fct = M.fct_leads(S.stg_leads(leads.select(*cols)))
     fct = materialize(spark, fct, "marts", "fct_leads", target)
     if users is not None:
@@ -134,15 +140,22 @@ def rebuild_marts(spark: SparkSession, store: TableStore, target: str) -> None:
 def merge_changes_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
     """Loads one micro-batch of landed responses, then rebuilds the marts.
 
-    Every entity of the batch is loaded (full scans too, so the marts find
-    their users and stages); a repeated batch finds its rows behind the
-    cursor or equal to stored versions and changes nothing.
+    The batch joins all responses landed so far, and polls are judged over
+    those: a retry or next page may land later than its poll, and an entity
+    stopped at a failed poll stays stopped until the poll is complete. Stored versions are
+    never replaced by older ones, so reading a poll again changes nothing.
+    An error other than a bad poll is raised before the commit, and the
+    batch is then loaded again.
     """
     store = TableStore(spark, target)
     seq = batch_id + 1
     if store.last_seq("_stream") >= seq:
         return
-    load_entities(spark, batch, target, raise_errors=False)
+    store.write_version(RESPONSES, batch, f"{RESPONSES}-{seq:06d}")
+    landed = spark.read.parquet(store.table_dir(RESPONSES)).drop("_version")
+    for result in load_entities(spark, landed, target, raise_errors=False):
+        if result.cause:
+            raise result.cause
     store.refresh()
     rebuild_marts(spark, store, target)
     store.commit("_stream", seq, f"stream-{seq:06d}", {}, None)

@@ -35,23 +35,17 @@ from w group by all
 """
 
 
-def unique_events(events: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Each event id once.
+def unique_events(events: DataFrame) -> DataFrame:
+    """Each event id once, however late its copies land.
 
-    Without ``lateness`` every id seen stays in the state store, so arbitrarily
-    late copies are still recognised. With a bound such as ``"7 days"``, ids
-    are forgotten once the event time has moved that far past them: state
-    stays bounded, and copies landing later than that would count again.
+    Every id seen stays in the state store, which keeps it on disk.
     """
-    if lateness is None:
-        return events.dropDuplicates(["id"])
-    ts = events.withColumn("_ts", F.timestamp_seconds("created_at")).withWatermark("_ts", lateness)
-    return ts.dropDuplicatesWithinWatermark(["id"]).drop("_ts")
+    return events.dropDuplicates(["id"])
 
 
-def hourly_counts_stream(events: DataFrame, lateness: str | None = None) -> DataFrame:
+def hourly_counts_stream(events: DataFrame) -> DataFrame:
     """Streaming count of distinct events per (hour, type)."""
-    once = unique_events(events, lateness)
+    once = unique_events(events)
     ts = F.timestamp_seconds("created_at")
     return (
         once.groupBy(F.window(ts, "1 hour").alias("w"), "type")
@@ -85,9 +79,9 @@ def run_events_per_type_hourly(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/batch={last:09d}")
 
 
-def touches_stream(events: DataFrame, lateness: str | None = None) -> DataFrame:
+def touches_stream(events: DataFrame) -> DataFrame:
     """First touch of each (user, lead, hour): the input of the sliding report."""
-    once = unique_events(events, lateness)
+    once = unique_events(events)
     return once.select(
         "created_by", "entity_id", F.floor(F.col("created_at") / HOUR).alias("hour")
     ).dropDuplicates(["created_by", "entity_id", "hour"])
