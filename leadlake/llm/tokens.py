@@ -18,6 +18,9 @@ from tokenizers import Tokenizer
 MEMO_WORDS = 600_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Marks that always start a new piece after a letter.
+ENDS = frozenset(".,;:!?")
+
 _CUTS = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -39,20 +42,33 @@ class Encoder:
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._model = Tokenizer(tokenizer.model)
         self._memo: dict[str, bytes] = {"": b""}
+        self._memo.update(self._learn(sorted(ENDS)))
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words, each encoded on its own, as little-endian 32-bit integers."""
-        pieces, owner = [], []
-        spaced = [w for w in words if w[0] == " " and not _loose(w)]
+        found, plain, spaced, others = {}, [], [], []
+        for word in words:
+            if word[-1] in ENDS and word[-2:-1].isalpha() and word[:-1] in self._memo:
+                found[word] = self._memo[word[:-1]] + self._memo[word[-1]]
+            elif word[0] != " " or _loose(word):
+                others.append(word)
+            elif word[1:].isalpha() and word.isascii():
+                plain.append(word)
+            else:
+                spaced.append(word)
+        words = plain + spaced + others
+        if not words:
+            return found
+        # A space and ASCII letters are one piece, in which the space is written as this letter.
+        pieces = ["\u0120" + word[1:] for word in plain]
+        owner = list(range(len(plain)))
         if spaced:
             # Words that start with a space stay apart when they are joined.
             ends = np.cumsum([len(w) for w in spaced])
-            for piece, (start, _) in self._split("".join(spaced)):
-                pieces.append(piece)
-                owner.append(start)
-            owner = np.searchsorted(ends, owner, side="right").tolist()
-        others = [w for w in words if w[0] != " " or _loose(w)]
-        for k, word in enumerate(others, len(spaced)):
+            split = self._split("".join(spaced))
+            pieces += [piece for piece, _ in split]
+            owner += (np.searchsorted(ends, [start for _, (start, _) in split], side="right") + len(plain)).tolist()
+        for k, word in enumerate(others, len(plain) + len(spaced)):
             split = self._split(word)
             pieces += [piece for piece, _ in split]
             owner += [k] * len(split)
@@ -60,8 +76,8 @@ class Encoder:
         ids = np.array(made.ids, dtype="<u4")
         of = np.array(owner)[np.array(made.word_ids, dtype=np.int64)]
         ends = np.searchsorted(of, np.arange(1, len(words) + 1)) * 4
-        data, start, found = ids.tobytes(), 0, {}
-        for word, end in zip(spaced + others, ends.tolist()):
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
             found[word] = data[start:end]
             start = end
         return found
