@@ -26,7 +26,7 @@ from leadlake.operators.versions import LEAD_SCALARS, version_order
 from leadlake.plans import marts as M
 from leadlake.plans import staging as S
 from leadlake.session import fresh_dir, shared_root
-from leadlake.sources.tables import read_raw
+from leadlake.sources.tables import read_table
 
 # Declared not-null columns of each model.
 NOT_NULL = {
@@ -356,6 +356,4 @@ def run_read_stored_table(spark: SparkSession, root: str, layer: str = "marts",
                           name: str = "mart_leads_by_stage") -> DataFrame:
     """Stores every layer, then reads one stored table back by layer and name."""
     run_materialize_layers(spark, root)
-    if layer == "raw_data":
-        return read_raw(spark, root, name)
-    return spark.table(f"{layer}.{name}")
+    return read_table(spark, root, layer, name)

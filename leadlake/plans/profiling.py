@@ -111,26 +111,35 @@ def late_rows(feed: DataFrame, cursor: str) -> DataFrame:
     return joined.where(F.col(cursor) < F.col("prev_max"))
 
 
+# Timestamps in JSON text keep their microseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def row_digest(df: DataFrame) -> F.Column:
     """SHA-256 of a row's JSON text: equal rows give equal digests.
 
     Counting distinct digests shuffles 32 bytes per row instead of whole rows
     with their nested arrays; a false match needs a SHA-256 collision.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), EXACT_TIMES), 256)
 
 
 def feed_quality(feed: DataFrame, table_name: str, cursor: str) -> DataFrame:
     """One profile row for a raw feed.
 
-    Row count, distinct ids, distinct rows and null cursors come from one
-    aggregate pass; late rows from a second, small one.
+    Copies of a row are counted first, so that only one distinct count is left
+    and no row is multiplied for it; late rows come from a second, small pass.
     """
-    basic = feed.agg(
-        F.count(F.lit(1)).alias("rows"),
+    copies = feed.groupBy("id", row_digest(feed).alias("digest")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col(cursor).isNull(), 1)).alias("null_cursor"))
+    basic = copies.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.countDistinct("id").alias("distinct_ids"),
-        F.countDistinct(row_digest(feed)).alias("distinct_rows"),
-        F.count(F.when(F.col(cursor).isNull(), 1)).alias("null_cursor"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.coalesce(F.sum("null_cursor"), F.lit(0)).alias("null_cursor"),
     )
     late = late_rows(feed, cursor).agg(F.count(F.lit(1)).alias("late_rows"))
     # Two one-row aggregates side by side, combined by one more aggregate

@@ -21,14 +21,11 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """A stored raw, staging or mart table, by layer and name.
 
-    ``raw_data`` reads ``<root>/<name>.parquet``; staging and marts read the
-    folders that ``plans.build.materialize`` writes, ``<root>/<layer>/<name>``.
-    A staging model registered as a view in the catalog is read from there.
+    ``raw_data`` reads ``<root>/<name>.parquet``; staging views and mart
+    tables are read from the catalog schema of their layer.
     """
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
     if layer == "raw_data":
         return read_raw(spark, root, name)
-    if spark.catalog.tableExists(f"{layer}_{name}"):
-        return spark.table(f"{layer}_{name}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}")
+    return spark.table(f"{layer}.{name}")
