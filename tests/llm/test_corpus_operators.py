@@ -23,7 +23,7 @@ from leadlake.llm import (
     source_mixing,
     surrogates,
 )
-from leadlake.llm.tokens import tokenizer_path
+from leadlake.llm.tokens import Encoder, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, total string"
@@ -85,6 +85,17 @@ def test_token_table_round_trip(spark, docs, texts, nothing):
     assert simple8b.encode_documents(spark, nothing).count() == 0
 
 
+def test_words_from_memory_encode_like_whole_texts():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.encode_special_tokens = True
+    texts = ["it's a word word. word, Word? word.. word.' word's.", " word.", "word.", ".", "a. b.\n c.  d.  e! é. ſ; x1. 1. we'll!",
+             "word.\nword. word:\n\nword; <s> </s>."]
+    encoder = Encoder(tokenizer_path())
+    for _ in range(2):
+        for text in texts:
+            assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_any_values():
     draw = np.random.default_rng(1)
     for _ in range(50):
