@@ -235,9 +235,10 @@ def similar_components(spark: SparkSession, docs: DataFrame, size: int = RUN_WOR
         "doc_id", F.col("n_runs").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, size: int = RUN_WORDS,
+                     percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` whose document is the first of its component, with all their columns."""
-    firsts = similar_components(spark, docs).where("doc_id = component_id").select("doc_id").distinct()
+    firsts = similar_components(spark, docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(firsts, "doc_id", "left_semi")
 
 
