@@ -44,6 +44,8 @@ PATTERNS = (
     ("name", re.compile(rf"\b(?P<title>{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? (?P<name>(?=[^\W\d_a-z]){_NAME}(?: (?=[A-ZÀ-ÞА-Я]){_NAME})?)")),
 )
 MIN_PHONE_DIGITS = 9
+# Failed draws of one length before a surrogate grows.
+GROW_AFTER = 4
 _DATE = re.compile(r"(?:19|20)\d\d[ .-]\d\d[ .-]\d\d\b")
 # Letters that surrogates are spelled with, by script; names alternate the two groups.
 SCRIPTS = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδκλμνπρστ", "αειου")}
@@ -92,8 +94,14 @@ def _script(char: str) -> str:
 
 
 def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
-    """A value of the same kind and shape, drawn from the key, the value and the attempt."""
+    """A value of the same kind and shape, drawn from the key, the value and the attempt.
+
+    Every ``GROW_AFTER`` attempts it gets two characters longer after the first, as
+    short values have too few surrogates of their own length.
+    """
     stream = hashlib.shake_256(hmac.digest(key.encode(), f"{kind}\0{value}\0{attempt}".encode(), "sha256"))
+    if kind != "ip":
+        value = value[:1] * (1 + attempt // GROW_AFTER * 2) + value[1:]
     draws = iter(stream.digest(2 * len(value) + 16))
 
     def draw(choices: str) -> str:
@@ -126,10 +134,12 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
 
 def shaped(new: str, old: str) -> str:
     """The surrogate in the layout of one mention: its upper case and its digit grouping."""
-    if not any(c.isalpha() for c in old) and len(new) != len(old):
+    if not any(c.isalpha() for c in old):
         digits = iter(new)
-        return "".join(next(digits) if c.isdigit() else c for c in old) if "." not in new else new
-    return "".join(n.upper() if o.isupper() else n for n, o in zip(new, old)) if len(new) == len(old) else new
+        return "".join(next(digits) if c.isdigit() else c for c in old) + "".join(digits) if "." not in new else new
+    # Letters that a surrogate grew by stand after the first and take the case of the second.
+    cases = old[:1] + (old[1:2] or " ") * (len(new) - len(old)) + old[1:]
+    return "".join(n.upper() if o.isupper() else n for n, o in zip(new, cases))
 
 
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
