@@ -36,11 +36,13 @@ DEFAULT_KEY = "surrogates"
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Signora", "госпожа", "г-жа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "господин", "г-н")
 _NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+# After a country code, an area code in brackets or one with a leading zero, groups have any length.
+_LONG_PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?|\(\d{2,5}\)[ .-]?|0\d{1,4}[ .-])\d{1,12}(?:[ .-]\d{2,8}){0,4}"
 PATTERNS = (
     ("email", re.compile(r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")),
     ("ip", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")),
     ("card", re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])")),
-    ("phone", re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)")),
+    ("phone", re.compile(rf"(?<![\w.]){_LONG_PHONE}(?![\w-])|" r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)")),
     ("name", re.compile(rf"\b(?P<title>{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? (?P<name>(?=[^\W\d_a-z]){_NAME}(?: (?=[A-ZÀ-ÞА-Я]){_NAME})?)")),
 )
 MIN_PHONE_DIGITS = 9
