@@ -32,15 +32,3 @@ def join_small(
     """Joins ``big`` to ``small``, broadcasting ``small`` only after its size check."""
     side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
     return big.join(side, on=on, how=how)
-
-
-def split_by_keys(
-    stored: DataFrame, keys: DataFrame, on: str | Sequence[str], max_rows: int = BROADCAST_MAX_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """(rows of ``stored`` whose key is in ``keys``, the other rows).
-
-    The key set is size-checked once and broadcast to both joins when small,
-    so the large stored side is filtered in place instead of shuffled.
-    """
-    side = F.broadcast(keys) if fits_broadcast(keys, max_rows) else keys
-    return stored.join(side, on=on, how="left_semi"), stored.join(side, on=on, how="left_anti")

@@ -173,16 +173,14 @@ def whole_or_text(v: Column, path: str, name: str) -> list[Column]:
     ]
 
 
-def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Union of stored rows and a batch whose columns may differ.
+def fit_columns(batch: DataFrame, stored: T.StructType) -> DataFrame:
+    """``batch`` with every column that ``stored`` has too in the stored type.
 
-    New columns become nullable columns (null on older rows); missing ones are
-    null in the batch. A column whose batch type differs keeps the stored
-    type: batch values that the stored type holds without change are kept, the
-    rest go to ``<column>__text`` as text.
+    Values that the stored type holds without change are kept; the rest go to
+    ``<column>__text`` as text. Columns new to ``stored`` stay as they are.
     """
-    stored_types = {f.name: f.dataType for f in stored.schema.fields}
-    nested = (T.StructType, T.ArrayType, T.MapType)
+    stored_types = {f.name: f.dataType for f in stored.fields}
+    nested = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
     cols: dict[str, Column] = {}
     texts: dict[str, Column] = {}
     for f in batch.schema.fields:
@@ -192,7 +190,8 @@ def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
             continue
         if isinstance(want, nested) or isinstance(f.dataType, nested):
             cols[f.name] = F.lit(None).cast(want)
-            texts[f"{f.name}{SEP}text"] = F.to_json(c) if isinstance(f.dataType, nested) else c.cast("string")
+            plain = not isinstance(f.dataType, nested) or isinstance(f.dataType, T.VariantType)
+            texts[f"{f.name}{SEP}text"] = c.cast("string") if plain else F.to_json(c)
         else:
             cast = c.try_cast(want)
             same = cast.try_cast(f.dataType).eqNullSafe(c)
@@ -200,5 +199,85 @@ def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
             texts[f"{f.name}{SEP}text"] = F.when(~same, c.cast("string"))
     for name, text in texts.items():
         cols[name] = F.coalesce(text, cols[name]) if name in cols else text
-    aligned = batch.select(*[c.alias(name) for name, c in cols.items()])
-    return stored.unionByName(aligned, allowMissingColumns=True)
+    return batch.select(*[c.alias(name) for name, c in cols.items()])
+
+
+def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Union of stored rows and a batch whose columns may differ.
+
+    New columns become nullable columns (null on older rows); missing ones are
+    null in the batch. Columns of another type are fitted by ``fit_columns``.
+    """
+    return stored.unionByName(fit_columns(batch, stored.schema), allowMissingColumns=True)
+
+
+# ---------------------------------------------------------------- records of any shape
+
+
+def _json_path(path: tuple[str, ...]) -> str:
+    return "$" + "".join(f'["{part}"]' for part in path)
+
+
+def _shape(text: str | None) -> T.DataType:
+    """A Spark type from the text of a variant schema; no value at all is ``void``."""
+    return T.DataType.fromDDL(text.replace("OBJECT<", "STRUCT<")) if text else T.NullType()
+
+
+def split_records(records: DataFrame, name: str, shape: str | None, value: str = "v") -> dict[str, DataFrame]:
+    """Flat root and child tables of JSON records whose fields may change type at any depth.
+
+    ``value`` holds one parsed record per row, ``shape`` is the merged schema of all
+    (``schema_of_variant_agg``). The other columns go along into every table; child
+    tables add ``_path``, the array positions from the root down joined by '.'.
+
+    A field of an object becomes a column, an array a child table with one row per
+    element, a plain element the column ``value``. A field that holds several kinds of
+    value becomes all of these: objects give columns, arrays rows, and plain values of
+    mixed types a number and a ``__text`` column. So the result does not depend on
+    which records are loaded together. A field that never had a value gives no column.
+    """
+    tables: dict[str, DataFrame] = {}
+
+    def add_table(frame: DataFrame, table: str, shape: T.DataType) -> None:
+        columns: dict[str, Column] = {}
+        arrays: list[tuple[tuple[str, ...], T.DataType]] = []
+
+        def add(path: tuple[str, ...], dtype: T.DataType) -> None:
+            column, at = SEP.join(path) or "value", _json_path(path)
+            if isinstance(dtype, T.StructType):
+                for field in dtype.fields:
+                    add((*path, field.name), field.dataType)
+            elif isinstance(dtype, T.ArrayType):
+                arrays.append((path, dtype.elementType))
+            elif isinstance(dtype, T.VariantType):
+                each = F.variant_get(value, at, "variant")
+                kind = F.schema_of_variant(each)
+                nested = {k: kind.startswith(k) for k in ("OBJECT", "ARRAY")}
+                found = frame.agg(*[F.schema_of_variant_agg(F.when(test, each)).alias(k) for k, test in nested.items()],
+                                  F.count_if(~(nested["OBJECT"] | nested["ARRAY"]) & (kind != "VOID")).alias("plain")).first()
+                for k in nested:
+                    if (found[k] or "").startswith(k):
+                        add(path, _shape(found[k]))
+                if found["plain"]:
+                    plain = F.when(~(nested["OBJECT"] | nested["ARRAY"]), each)
+                    for c, typed in zip((column, f"{column}{SEP}text"), whole_or_text(plain, "$", column)):
+                        columns[c] = typed
+            elif isinstance(dtype, T.DecimalType) and dtype.scale == 0 and dtype.precision > 18:
+                columns[column] = F.try_variant_get(value, at, "string")
+            elif not isinstance(dtype, T.NullType):
+                whole = isinstance(dtype, T.IntegralType) or (isinstance(dtype, T.DecimalType) and dtype.scale == 0)
+                kind = "bigint" if whole else "double" if isinstance(dtype, T.NumericType) else dtype.simpleString()
+                columns[column] = F.try_variant_get(value, at, kind)
+
+        add((), shape)
+        along = [c for c in frame.columns if c != value]
+        tables[table] = frame.select(*along, *[c.alias(n) for n, c in columns.items() if n not in along])
+        for path, element in arrays:
+            items = F.posexplode(F.try_variant_get(value, _json_path(path), "array<variant>")).alias("_pos", "_element")
+            place = F.concat_ws(".", "_path", "_pos") if "_path" in along else F.col("_pos").cast("string")
+            child = frame.select(*along, items).select(
+                *[c for c in along if c != "_path"], place.alias("_path"), F.col("_element").alias(value))
+            add_table(child, table + SEP + (SEP.join(path) or "value"), element)
+
+    add_table(records, name, _shape(shape))
+    return tables

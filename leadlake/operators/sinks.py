@@ -1,206 +1,189 @@
-"""Sinks: replace, merge and append loads into Parquet, with a commit log.
-
-Parquet has no upsert, and a path being read cannot be overwritten safely.
-Each load therefore writes the tables it changes to new folders named by its
-load id, and only then appends one commit row naming those folders and the
-entity's new cursor. Readers follow the latest commit, so a load that dies
-between the two writes leaves the previous state in force, and repeating a
-load rewrites its own folders only. Where the catalog offers a table format
-with ``MERGE`` (``DataFrame.mergeInto``), a merge there replaces the rewrite.
+"""Sinks: replace, merge and append loads into ordinary Spark tables.
+
+A table is a Parquet table of a catalog schema, partitioned by ``_part``: a hash of the
+key for tables that are merged, the time for tables that only grow. A merge rewrites the
+parts that hold a key of its batch and leaves the others alone, so its cost follows the
+batch, not the table. Spark puts the new files of a part in place when the write has
+ended, and a load that is repeated leaves the same rows, so one that was cut short is
+simply run again.
+
+How far each entity's load has come stands in one small table, ``_progress``, to which
+every load appends a row per entity after its data are written.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from leadlake.operators.nested import evolve_schema
-from leadlake.operators.joins import join_small, split_by_keys
-from leadlake.operators.versions import first_delivery, latest_per_key
+from leadlake.operators.nested import fit_columns
+from leadlake.operators.versions import latest_per_key
+from leadlake.session import shared_root
 
-COMMITS = "_commits"
+PART = "_part"
+# Parts of a merged table. Choose it so that a part of the full table is some tens of
+# gigabytes; it is fixed once a table exists.
+PARTS = 8
+# Time that a part of a growing table covers: 30 days.
+PART_SECONDS = 30 * 86_400
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("load_id", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("cursor", T.LongType()),
-    ]
-)
+PROGRESS = "_progress"
+PROGRESS_SCHEMA = ("entity string, load bigint, load_id string, cursor bigint, polls bigint, loaded_polls bigint, "
+                   "last_poll bigint, stopped_at bigint, reason string")
 
 
-@dataclass(frozen=True)
-class TableState:
-    """Latest commit of one table, and its latest full (non-append) write."""
+def hash_part(key: str, parts: int = PARTS) -> Column:
+    """The part of a merged table that holds ``key``."""
+    return F.pmod(F.hash(F.col(key).cast("string")), F.lit(parts)).alias(PART)
 
-    last_seq: int
-    last_load_id: str
-    last_mode: str
-    full_load_id: str | None
 
+def time_part(seconds: str) -> Column:
+    """The part of a growing table for a time in epoch seconds."""
+    return F.floor(F.col(seconds) / PART_SECONDS).cast("int").alias(PART)
 
-class TableStore:
-    """Raw tables and cursors below one shared folder.
 
-    Each table lives in ``<root>/<table>/_version=v<load id>/`` folders; the
-    commit log ``<root>/_commits`` has one row per table written by a load.
-    Only a summary of the log comes to the driver: the latest commit per
-    entity and per table. Load ids of one table sort in load order.
-    """
+def new_schema(spark: SparkSession, name: str | None = None) -> str:
+    """Creates a schema of the catalog below the shared folder; without a name, one of its own."""
+    name = name or f"raw_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{shared_root(spark)}/{name}.db'")
+    return name
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._entities: dict[str, tuple[int, int | None]] | None = None
-        self._tables: dict[str, TableState] = {}
-        try:
-            self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir())
-        except AnalysisException:
-            # A new store: an empty append creates the commit log with its
-            # schema, so readers never meet a missing folder.
-            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._commit_dir())
-
-    # ---------------------------------------------------------------- paths
-    def table_dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def version_path(self, table: str, load_id: str) -> str:
-        return f"{self.table_dir(table)}/_version=v{load_id}"
-
-    def _commit_dir(self) -> str:
-        return f"{self.root}/{COMMITS}"
-
-    # ---------------------------------------------------------------- commits
-    def _summary(self) -> None:
-        """Reduces the commit log in Spark to one row per entity and per table."""
-        if self._entities is not None:
-            return
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commit_dir())
-        top = log.groupBy("entity").agg(F.max("seq").alias("seq"))
-        ent = log.join(top, ["entity", "seq"]).groupBy("entity", "seq").agg(F.max("cursor").alias("cursor"))
-        self._entities = {r.entity: (r.seq, r.cursor) for r in ent.collect()}
-        tab = log.where(F.col("table_name").isNotNull()).groupBy("table_name").agg(
-            F.max(F.struct("seq", "load_id", "mode")).alias("last"),
-            F.max(F.when(F.col("mode") != "append", F.struct("seq", "load_id"))).alias("full"),
-        )
-        self._tables = {
-            r.table_name: TableState(r.last.seq, r.last.load_id, r.last.mode,
-                                     r.full.load_id if r.full is not None else None)
-            for r in tab.collect()
-        }
-
-    def refresh(self) -> None:
-        """Forgets the cached summary, e.g. after another writer committed."""
-        self._entities = None
-        self._tables = {}
-
-    def last_seq(self, entity: str) -> int:
-        self._summary()
-        return self._entities.get(entity, (0, None))[0]
-
-    def cursor(self, entity: str) -> int | None:
-        """The entity's cursor after its latest commit."""
-        self._summary()
-        return self._entities.get(entity, (0, None))[1]
-
-    def commit(self, entity: str, seq: int, load_id: str, tables: dict[str, tuple[str, int | None]],
-               cursor: int | None) -> None:
-        """Appends the commit rows of one load (one per table it wrote) in one file.
-
-        A load repeated after a crash may append identical rows again; the
-        summary reads them as one.
-        """
-        rows_ = [(entity, seq, load_id, table, mode, rows, cursor) for table, (mode, rows) in tables.items()]
-        if not rows_:
-            rows_ = [(entity, seq, load_id, None, "empty", 0, cursor)]
-        df = self.spark.createDataFrame(rows_, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self._commit_dir())
-        self.refresh()
-
-    # ---------------------------------------------------------------- tables
-    def write_version(self, table: str, df: DataFrame, load_id: str) -> str:
-        """Writes ``df`` as the folder of ``table`` for this load (idempotent)."""
-        path = self.version_path(table, load_id)
-        df.write.mode("overwrite").parquet(path)
-        return path
-
-    def current(self, table: str) -> DataFrame | None:
-        """The table as of the latest commit, or None if never loaded.
-
-        A replaced or merged table is its latest folder. An appended table is
-        every folder from its last full write up to its latest commit, read
-        as one partitioned folder and pruned by version; a folder written by
-        a load that has not committed yet lies beyond the range.
-        """
-        self._summary()
-        state = self._tables.get(table)
-        if state is None:
-            return None
-        if state.last_mode != "append":
-            return self.spark.read.parquet(self.version_path(table, state.last_load_id))
-        versions = self.spark.read.option("basePath", self.table_dir(table)).option("mergeSchema", "true").parquet(self.table_dir(table))
-        cond = F.col("_version") <= F.lit(f"v{state.last_load_id}")
-        if state.full_load_id is not None:
-            cond = cond & (F.col("_version") >= F.lit(f"v{state.full_load_id}"))
-        return versions.where(cond).drop("_version")
-
-    def tables(self) -> list[str]:
-        self._summary()
-        return sorted(self._tables)
-
-
-def load_replace(batch: DataFrame) -> DataFrame:
-    """Replace: the latest extraction alone becomes the table, exact repeats once."""
-    top = batch.agg(F.max("extract_id").alias("extract_id"))
-    return join_small(batch, top, "extract_id", "left_semi").distinct()
-
-
-def load_merge(stored: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Merge: upsert whole rows by key; stored rows absent from the batch stay.
-
-    Only stored rows of the batch's keys compete with the batch; the rest are
-    carried over without a shuffle.
-    """
-    if stored is None:
-        return latest_per_key(batch, key)
-    touched, untouched = split_by_keys(stored, batch.select(key).distinct(), key)
-    winners = latest_per_key(touched.unionByName(batch, allowMissingColumns=True), key)
-    return untouched.unionByName(winners, allowMissingColumns=True)
 
+@contextmanager
+def only_touched_parts(spark: SparkSession) -> Iterator[None]:
+    """Within it, an overwrite replaces the parts it has rows for and no others."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-def merge_children(stored: DataFrame | None, children: DataFrame, root_keys: DataFrame,
-                   root_key: str = "_root_id") -> DataFrame:
-    """Child merge: every root in the batch replaces its whole set of children.
 
-    ``root_keys`` are the keys of the merged roots (not of the children), so a
-    root whose array became empty loses all its stored children.
+def stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored table, or None if nothing was ever loaded into it.
+
+    Its list of files is read anew, as another session, such as that of a stream's
+    micro-batch, may have written to it.
     """
-    if stored is None:
-        return children
-    keys = root_keys.select(F.col(root_keys.columns[0]).alias(root_key)).distinct()
-    kept = stored.join(keys, root_key, "left_anti")
-    return evolve_schema(kept, children)
+    if not spark.catalog.tableExists(table):
+        return None
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
 
+def table_names(spark: SparkSession, schema: str) -> list[str]:
+    """Stored tables of a schema, without those that only keep books (``_...``)."""
+    rows = spark.sql(f"SHOW TABLES IN {schema}").where("not isTemporary").collect()
+    return sorted(r.tableName for r in rows if not r.tableName.startswith("_"))
 
-def load_append(stored: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Append: batch rows whose key is not stored yet, each key once (first delivery)."""
-    fresh = first_delivery(batch, key)
-    if stored is None:
-        return fresh
-    return fresh.join(stored.select(key).distinct(), key, "left_anti")
 
+def fitted(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``table``, which is created or gets new columns first.
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    A value that a column's type cannot hold goes to ``<column>__text``.
+    """
+    def ddl(fields) -> str:
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+    if not spark.catalog.tableExists(table):
+        others = ddl(f for f in rows.schema if f.name != PART)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({others}, {PART} int) USING parquet PARTITIONED BY ({PART})")
+    columns = spark.table(table).schema
+    rows = fit_columns(rows, columns)
+    new = [f for f in rows.schema if f.name not in columns.names]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({ddl(new)})")
+        columns = spark.table(table).schema
+    return rows.select(*[
+        F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
+
+
+def overwrite_parts(spark: SparkSession, table: str, rows: DataFrame, touched: list[int]) -> None:
+    """Makes ``rows`` the whole content of the ``touched`` parts of ``table``."""
+    written = Observation()
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(F.col(PART) + 1)).alias("parts")
+    out = fitted(spark, table, rows).hint("rebalance", PART).observe(written, bits)
+    with only_touched_parts(spark):
+        out.write.mode("overwrite").insertInto(table)
+    found = written.get["parts"] or b""
+    empty = [p for p in touched if not (len(found) > p // 8 and found[p // 8] >> (p % 8) & 1)]
+    if empty:
+        gone = ", ".join(f"PARTITION ({PART} = {p})" for p in empty)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {gone}")
+
+
+def table_parts(spark: SparkSession, table: str) -> list[int]:
+    """The parts that a stored table has."""
+    if stored(spark, table) is None:
+        return []
+    return [int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace: ``rows`` become the whole table."""
+    overwrite_parts(spark, table, rows, table_parts(spark, table))
+
+
+def merge_rows(spark: SparkSession, table: str, rows: DataFrame, replaced: DataFrame | None = None,
+               key: str = "id") -> None:
+    """Merge: ``rows`` take the place of all stored rows of the ``replaced`` keys.
+
+    ``rows`` carry their part. ``replaced`` has the columns ``key`` and ``_part`` and
+    is the keys of ``rows`` by default; give it where a key may have lost all its rows,
+    as a pipeline whose list of stages is now empty. Other stored rows stay.
+    """
+    keys = (rows if replaced is None else replaced).select(key, PART).distinct()
+    touched = [r[0] for r in keys.select(PART).distinct().collect()]
+    if not touched:
+        fitted(spark, table, rows)
+        return
+    new = fitted(spark, table, rows)
+    kept = stored(spark, table).where(F.col(PART).isin(touched)).join(keys.select(key), key, "left_anti")
+    overwrite_parts(spark, table, kept.unionByName(new), touched)
+
+
+def upsert_versions(spark: SparkSession, table: str, batch: DataFrame, key: str = "id") -> None:
+    """Merge of versions: the latest of a key's stored and new rows stays."""
+    old, keys = stored(spark, table), batch.select(key, PART).distinct()
+    if old is not None:
+        batch = batch.unionByName(old.join(keys, [key, PART], "left_semi"), allowMissingColumns=True)
+    merge_rows(spark, table, latest_per_key(batch, key), keys, key)
+
+
+def append_rows(spark: SparkSession, table: str, rows: DataFrame, key: str = "id", first_part: int | None = None) -> int:
+    """Append: adds the rows whose key is not stored yet in ``first_part`` or a later one; returns their number."""
+    new, added = fitted(spark, table, rows), Observation()
+    known = stored(spark, table)
+    if first_part is not None:
+        known = known.where(F.col(PART) >= first_part)
+    out = new.join(known.select(key).distinct(), key, "left_anti").select(*new.columns)
+    out.hint("rebalance", PART).observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(table)
+    return added.get["rows"]
+
+
+# ---------------------------------------------------------------- progress
+
+
+def save_progress(spark: SparkSession, schema: str, rows: list[dict]) -> None:
+    """Appends one row per entity that a load has served; fields that are left out are null."""
+    names = [field.split()[0] for field in PROGRESS_SCHEMA.split(", ")]
+    df = spark.createDataFrame([tuple(row.get(n) for n in names) for row in rows], PROGRESS_SCHEMA)
+    df.coalesce(1).write.mode("append").saveAsTable(f"{schema}.{PROGRESS}")
+
+
+def progress(spark: SparkSession, schema: str) -> dict[str, Row]:
+    """The latest progress row of each entity."""
+    log = stored(spark, f"{schema}.{PROGRESS}")
+    if log is None:
+        return {}
+    last = log.groupBy("entity").agg(F.max_by(F.struct(*log.columns), "load").alias("row"))
+    return {r.entity: r.row for r in last.collect()}
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

@@ -5,11 +5,14 @@ after it; a model whose check fails stays visible, but every model downstream
 of it is withheld (not built) and its checks are reported as skipped.
 Staging models are stored as catalog views in the ``staging`` schema and
 marts as rebuilt Parquet tables in the ``marts`` schema, named without any
-prefix. Only check counts come back to the driver.
+prefix. A new version of a table is written beside the old one, checked, and
+then put in its place by one change of the catalog, so readers always find a
+whole table. Only check counts come back to the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +25,13 @@ from leadlake.operators.quality import (
     check_unique,
     null_counts,
 )
+from leadlake.operators.sinks import new_schema, stored
 from leadlake.operators.versions import LEAD_SCALARS, version_order
 from leadlake.plans import marts as M
 from leadlake.plans import staging as S
+from leadlake.plans.pipeline import load_entities
 from leadlake.session import fresh_dir, shared_root
-from leadlake.sources.tables import read_table
+from leadlake.sources.tables import read_raw, read_table
 
 # Declared not-null columns of each model.
 NOT_NULL = {
@@ -181,23 +186,29 @@ def register_raw(spark: SparkSession, root: str, names=RAW_TABLES) -> None:
         )
 
 
-def materialize(spark: SparkSession, df: DataFrame | None, layer: str, name: str, target: str) -> DataFrame:
-    """Stores a model in its layer's schema under its own name.
+def build_model(spark: SparkSession, df: DataFrame, name: str, target: str) -> tuple[DataFrame, str | None]:
+    """A model as its readers will see it, and the folder of its new version.
 
-    Staging: a view defined by its Spark SQL. Marts: the table's folder is
-    rewritten whole, then registered (or refreshed) as an external table,
-    and read back, so later models start from the stored data rather than
-    from the whole lineage.
+    Staging models stay queries and have none. Marts are written whole and read
+    back, so later models start from the stored data rather than from the whole lineage.
     """
+    if LAYER_OF[name] == "staging":
+        return df, None
+    path = f"{target.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def publish(spark: SparkSession, name: str, path: str | None, views: dict[str, str]) -> None:
+    """Makes the new version of a model the one that its layer's schema shows."""
+    layer = LAYER_OF[name]
     ensure_schema(spark, layer, shared_root(spark))
-    if layer == "staging":
-        spark.sql(f"CREATE OR REPLACE VIEW staging.{name} AS {STAGING_VIEW_SQL[name]}")
-        return spark.table(f"staging.{name}")
-    path = f"{target.rstrip('/')}/marts/{name}"
-    df.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS marts.{name}")
-    spark.sql(f"CREATE TABLE marts.{name} USING parquet LOCATION '{path}'")
-    return spark.table(f"marts.{name}")
+    if path is None:
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {views[name]}")
+    elif spark.catalog.tableExists(f"{layer}.{name}"):
+        spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
 
 
 def stored_objects(spark: SparkSession) -> DataFrame:
@@ -248,42 +259,84 @@ def _planned_checks(model: str) -> list[tuple[str, str | None]]:
     return out
 
 
-def build_checked(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Builds, stores and checks the eight models; withholds dependants of failures.
+BUILDERS = {
+    "dim_managers": lambda b: M.dim_managers(b["stg_users"]),
+    "dim_stages": lambda b: M.dim_stages(b["stg_statuses"]),
+    "fct_leads": lambda b: M.fct_leads(b["stg_leads"]),
+    "mart_leads_monthly": lambda b: M.mart_leads_monthly(b["fct_leads"]),
+    "mart_leads_by_stage": lambda b: M.mart_leads_by_stage(b["fct_leads"], b["dim_managers"], b["dim_stages"]),
+}
 
-    Returns ``(model, check, column, violations, status)``; status is pass,
-    fail or skipped (violations null).
+
+def build_models(spark: SparkSession, views: dict[str, str], target: str, withhold: bool = True) -> DataFrame:
+    """Builds, checks and publishes the eight models; ``views`` holds the SQL of the staging models.
+
+    Returns ``(model, check, column, violations, status)``; status is pass, fail or
+    skipped (violations null). A model that fails a check is published only if it has
+    no earlier version, and models downstream of it are withheld. Without ``withhold``
+    failures are reported, but every model is built and published.
     """
-    register_raw(spark, root)
-    builders = {
-        "dim_managers": lambda b: M.dim_managers(b["stg_users"]),
-        "dim_stages": lambda b: M.dim_stages(b["stg_statuses"]),
-        "fct_leads": lambda b: M.fct_leads(b["stg_leads"]),
-        "mart_leads_monthly": lambda b: M.mart_leads_monthly(b["fct_leads"]),
-        "mart_leads_by_stage": lambda b: M.mart_leads_by_stage(
-            b["fct_leads"], b["dim_managers"], b["dim_stages"]
-        ),
-    }
     built: dict[str, DataFrame] = {}
-    failed: set[str] = set()
-    withheld: set[str] = set()
+    stopped: set[str] = set()
     rows: list[tuple] = []
     for model in BUILD_ORDER:
-        if any(up in failed or up in withheld for up in UPSTREAM[model]):
-            withheld.add(model)
+        if stopped.intersection(UPSTREAM[model]):
+            stopped.add(model)
             rows.extend((model, chk, col, None, "skipped") for chk, col in _planned_checks(model))
             continue
-        layer = LAYER_OF[model]
-        df = None if layer == "staging" else builders[model](built)
-        built[model] = materialize(spark, df, layer, model, target)
+        df = spark.sql(views[model]) if model in STAGING else BUILDERS[model](built)
+        built[model], path = build_model(spark, df, model, target)
         results = model_checks(model, built[model], built)
         for chk, col, n in results:
             rows.append((model, chk, col, n, "skipped" if n is None else "fail" if n else "pass"))
-        if any(n for _, _, n in results):
-            failed.add(model)
+        failed = withhold and any(n for _, _, n in results)
+        if failed:
+            stopped.add(model)
+        if not failed or not spark.catalog.tableExists(f"{LAYER_OF[model]}.{model}"):
+            publish(spark, model, path, views)
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
+def build_checked(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Builds, checks and publishes the models from the raw feeds in ``root``."""
+    register_raw(spark, root)
+    return build_models(spark, STAGING_VIEW_SQL, target)
+
+
+# Fields of the stored raw tables that the staging models read: table, then name, type and source.
+STORED_FIELDS = {
+    "stg_leads": ("leads", (
+        ("lead_id", "BIGINT", "id"), ("lead_name", "STRING", "name"), ("price", "BIGINT", "price"),
+        ("manager_id", "BIGINT", "responsible_user_id"), ("status_id", "BIGINT", "status_id"),
+        ("pipeline_id", "BIGINT", "pipeline_id"), ("created_at", "TIMESTAMP", "created_at"),
+        ("updated_at", "TIMESTAMP", "updated_at"), ("is_deleted", "BOOLEAN", "is_deleted"))),
+    "stg_users": ("users", (("user_id", "BIGINT", "id"), ("manager_name", "STRING", "name"), ("email", "STRING", "email"))),
+    "stg_statuses": ("pipelines___embedded__statuses", (
+        ("status_id", "BIGINT", "id"), ("status_name", "STRING", "name"), ("status_sort", "BIGINT", "sort"),
+        ("pipeline_id", "BIGINT", "_root_id"), ("status_type", "BIGINT", "type"))),
+}
+
+
+def stored_views(spark: SparkSession, schema: str) -> dict[str, str]:
+    """SQL of the staging models over the raw tables that the entity load keeps in ``schema``.
+
+    These hold one row per record already. A field or table that no record has had yet is null or empty.
+    """
+    views = {}
+    for model, (name, fields) in STORED_FIELDS.items():
+        table = stored(spark, f"{schema}.{name}")
+        known = table.columns if table is not None else ()
+        columns = ", ".join(f"CAST({source if source in known else 'NULL'} AS {kind}) AS {column}" for column, kind, source in fields)
+        live = " WHERE is_deleted = false" if "is_deleted" in known else " WHERE false" if model == "stg_leads" else ""
+        views[model] = f"SELECT {columns} FROM {schema}.{name}{live}" if known else f"SELECT {columns} WHERE false"
+    return views
+
+
+def build_stored(spark: SparkSession, schema: str, target: str, withhold: bool = True) -> DataFrame:
+    """Builds, checks and publishes the models from the raw tables of ``schema``."""
+    return build_models(spark, stored_views(spark, schema), target, withhold)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -341,14 +394,13 @@ def run_materialize_layers(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_dir(spark, "layers")
     register_raw(spark, root)
     s = M.StarSchema(spark, root)
-    for model in STAGING:
-        materialize(spark, None, "staging", model, target)
     frames = {
+        "stg_leads": s.stg_leads, "stg_users": s.stg_users, "stg_statuses": s.stg_statuses,
         "fct_leads": s.fct_leads, "dim_managers": s.dim_managers, "dim_stages": s.dim_stages,
         "mart_leads_by_stage": s.leads_by_stage(), "mart_leads_monthly": s.leads_monthly(),
     }
     for model, df in frames.items():
-        materialize(spark, df, "marts", model, target)
+        publish(spark, model, build_model(spark, df, model, target)[1], STAGING_VIEW_SQL)
     return stored_objects(spark)
 
 
@@ -357,3 +409,18 @@ def run_read_stored_table(spark: SparkSession, root: str, layer: str = "marts",
     """Stores every layer, then reads one stored table back by layer and name."""
     run_materialize_layers(spark, root)
     return read_table(spark, root, layer, name)
+
+
+def responses_to_reports(spark: SparkSession, responses: DataFrame, schema: str) -> DataFrame:
+    """The scheduled job: loads landed responses into ``schema`` and returns the report by manager and stage.
+
+    Failed checks are part of the build's result and hold nothing back here: a lead whose
+    manager or stage is unknown belongs into the report.
+    """
+    load_entities(spark, responses, schema, raise_errors=False)
+    build_stored(spark, schema, fresh_dir(spark, "marts"), withhold=False)
+    return spark.table("marts.mart_leads_by_stage")
+
+
+def run_responses_to_reports(spark: SparkSession, root: str) -> DataFrame:
+    return responses_to_reports(spark, read_raw(spark, root, "api_responses"), new_schema(spark))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.operators.incremental import accept_polls
-from leadlake.operators.joins import join_small
-from leadlake.operators.sinks import TableStore
+from leadlake.operators.sinks import PART_SECONDS, PART, append_rows, time_part, new_schema, progress, save_progress, stored
 from leadlake.operators.versions import first_delivery
 from leadlake.session import fresh_dir
 from leadlake.streaming.sources import drain, read_stream
@@ -31,52 +30,37 @@ qualify row_number() over (partition by id order by extract_id, page, position)
 """
 
 
-def append_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int,
-                 entity: str = "events") -> None:
-    """Appends one micro-batch of events to ``store``, exactly once.
+def append_batch(spark: SparkSession, schema: str, batch: DataFrame) -> None:
+    """Appends one micro-batch of events to ``<schema>.events``, each event once.
 
-    The batch id is the load sequence: a batch replayed after a restart
-    finds its commit and does nothing; one interrupted before its commit
-    rewrites its own folder. The cursor is written with the commit, after
-    the data.
+    The cursor is written after the data. A batch that is repeated after a
+    restart finds its events stored already, whether or not the cursor was written.
     """
-    seq = batch_id + 1
-    if store.last_seq(entity) >= seq:
-        return
-    cursor = store.cursor(entity)
-    accepted = accept_polls(batch.select(*EVENT_COLUMNS), "created_at", cursor)
-    fresh = first_delivery(accepted, "id")
-    stored = store.current(entity)
-    if stored is not None:
-        # An event's created_at never changes, so a stored copy of an accepted
-        # event lies at or after the cursor: only that slice is compared.
-        recent = stored if cursor is None else stored.where(F.col("created_at") >= F.lit(cursor))
-        fresh = join_small(fresh, recent.select("id").distinct(), "id", "left_anti")
-    load_id = f"{entity}-{seq:06d}"
-    path = store.write_version(entity, fresh, load_id)
-    written = spark.read.parquet(path)
-    latest = written.agg(F.max("created_at"), F.count(F.lit(1))).first()
-    vals = [v for v in (cursor, latest[0]) if v is not None]
-    mode = "append" if stored is not None else "replace"
-    store.commit(entity, seq, load_id, {entity: (mode, int(latest[1]))}, max(vals) if vals else None)
+    state = progress(spark, schema).get("events")
+    cursor = state.cursor if state else None
+    fresh = first_delivery(accept_polls(batch.select(*EVENT_COLUMNS), "created_at", cursor), "id")
+    # An event's created_at never changes, so a stored copy lies in the cursor's part or a later one.
+    append_rows(spark, f"{schema}.events", fresh.withColumn(PART, time_part("created_at")),
+                first_part=None if cursor is None else cursor // PART_SECONDS)
+    latest = batch.agg(F.max("created_at")).first()[0]
+    cursors = [c for c in (cursor, latest) if c is not None]
+    save_progress(spark, schema, [{"entity": "events", "load": state.load + 1 if state else 1,
+                                   "cursor": max(cursors, default=None)}])
 
 
-def stream_append_events(spark: SparkSession, events: DataFrame, target: str, checkpoint: str) -> TableStore:
-    """Runs the append stream over ``events`` until it is drained."""
-    store = TableStore(spark, target)
+def stream_append_events(spark: SparkSession, events: DataFrame, schema: str, checkpoint: str) -> DataFrame:
+    """Runs the append stream over ``events`` until it is drained; returns the stored events."""
     query = (
-        events.writeStream.foreachBatch(lambda df, bid: append_batch(spark, store, df, bid))
+        events.writeStream.foreachBatch(lambda df, _: append_batch(spark, schema, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     drain(query)
-    return store
+    return stored(spark, f"{schema}.events")
 
 
 def run_stream_append_events(spark: SparkSession, root: str) -> DataFrame:
-    base = fresh_dir(spark, "stream-append")
-    store = stream_append_events(
-        spark, read_stream(spark, root, "crm_events"), f"{base}/tables", f"{base}/checkpoint"
-    )
-    return store.current("events").select("id", "type", "entity_id", "created_by", "created_at")
+    events = read_stream(spark, root, "crm_events")
+    return stream_append_events(spark, events, new_schema(spark), fresh_dir(spark, "stream-append")).select(
+        "id", "type", "entity_id", "created_by", "created_at")

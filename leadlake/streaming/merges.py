@@ -1,24 +1,20 @@
 """Streaming merges: current-lead stage counts, and the continuous entity load.
 
-Both keep their state as stored tables under a ``TableStore`` and use the
-micro-batch id as the load sequence, so a batch repeated after a restart is
-recognised by its commit and skipped, and one cut short before its commit
-rewrites only its own folders. Where the catalog offers a table format with
-``MERGE``, ``DataFrame.mergeInto`` would replace the rewrite of the current
-table per batch.
+Both keep their state in stored tables. A micro-batch that is repeated after a restart
+merges the same rows again, which changes nothing, so no batch needs to be remembered.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.operators.joins import split_by_keys
-from leadlake.operators.sinks import TableStore
-from leadlake.operators.versions import LEAD_SCALARS, latest_per_key
-from leadlake.plans import marts as M
+from leadlake.operators.sinks import PART, hash_part, new_schema, overwrite_parts, stored, upsert_versions
+from leadlake.operators.versions import LEAD_SCALARS
 from leadlake.plans import staging as S
-from leadlake.plans.build import materialize
+from leadlake.plans.build import build_stored
 from leadlake.plans.pipeline import load_entities
 from leadlake.session import fresh_dir
 from leadlake.streaming.sources import drain, read_stream
@@ -43,153 +39,72 @@ def stage_counts(current: DataFrame) -> DataFrame:
     )
 
 
-def merge_lead_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Upserts one micro-batch of lead versions and updates the stage counts.
+def merge_lead_batch(spark: SparkSession, schema: str, batch: DataFrame) -> None:
+    """Upserts one micro-batch of lead versions and counts the stages of the parts it touched."""
+    rows = batch.select(*LEAD_SCALARS, hash_part("id"))
+    leads = f"{schema}.current_leads"
+    upsert_versions(spark, leads, rows)
+    touched = [r[0] for r in rows.select(PART).distinct().collect()]
+    live = stored(spark, leads).where(F.col(PART).isin(touched) & ~F.col("is_deleted"))
+    counts = live.groupBy("pipeline_id", "status_id", PART).agg(F.count(F.lit(1)).alias("leads"))
+    overwrite_parts(spark, f"{schema}.stage_counts", counts, touched)
 
-    Only stored leads whose ids occur in the batch compete with it; the
-    counts change by the touched leads' new live stages minus their old ones,
-    so neither the current table nor the counts are recomputed in full.
-    """
-    seq = batch_id + 1
-    if store.last_seq("leads") >= seq:
-        return
-    rows = batch.select(*LEAD_SCALARS)
-    load_id = f"leads-{seq:06d}"
-    stored = store.current("current_leads")
-    if stored is None:
-        current = latest_per_key(rows, "id")
-        counts = stage_counts(current)
-    else:
-        touched, untouched = split_by_keys(stored, rows.select("id").distinct(), "id")
-        winners = latest_per_key(touched.unionByName(rows), "id")
-        current = untouched.unionByName(winners)
-        old = stage_counts(touched).withColumn("leads", -F.col("leads"))
-        counts = (
-            store.current("stage_counts")
-            .unionByName(old)
-            .unionByName(stage_counts(winners))
-            .groupBy("pipeline_id", "status_id")
-            .agg(F.sum("leads").cast("bigint").alias("leads"))
-            .where(F.col("leads") != 0)
-        )
-    store.write_version("current_leads", current, load_id)
-    store.write_version("stage_counts", counts, load_id)
-    store.commit("leads", seq, load_id, {"current_leads": ("merge", None), "stage_counts": ("replace", None)}, None)
-
-
-def stream_stage_counts(spark: SparkSession, leads: DataFrame, target: str, checkpoint: str) -> TableStore:
-    store = TableStore(spark, target)
+
+def stream_stage_counts(spark: SparkSession, leads: DataFrame, schema: str, checkpoint: str) -> DataFrame:
+    """Runs the stream of lead versions until it is drained; returns the live leads per stage."""
     query = (
-        leads.writeStream.foreachBatch(lambda df, bid: merge_lead_batch(spark, store, df, bid))
+        leads.writeStream.foreachBatch(lambda df, _: merge_lead_batch(spark, schema, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     drain(query)
-    return store
+    return stored(spark, f"{schema}.stage_counts").groupBy("pipeline_id", "status_id").agg(F.sum("leads").alias("leads"))
 
 
 def run_stream_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    base = fresh_dir(spark, "stage-counts")
-    store = stream_stage_counts(spark, read_stream(spark, root, "lead_feed"), f"{base}/tables", f"{base}/checkpoint")
-    return store.current("stage_counts")
+    return stream_stage_counts(spark, read_stream(spark, root, "lead_feed"), new_schema(spark), fresh_dir(spark, "stage-counts"))
 
 
 # ---------------------------------------------------------------- continuous load
 
 
-# Folder beside the stored tables that keeps every landed response.
-RESPONSES = "landed_responses"
-
-
-def statuses_from_store(store: TableStore) -> DataFrame | None:
-    """Stages of the stored pipelines, shaped like the staging model."""
-    child = store.current("pipelines___embedded__statuses")
-    if child is None:
-        return None
-    return child.select(
-        F.col("id").alias("status_id"), F.col("name").alias("status_name"),
-        F.col("sort").alias("status_sort"), F.col("_root_id").alias("pipeline_id"),
-        F.col("type").alias("status_type"),
-    )
-
+def merge_changes_batch(spark: SparkSession, schema: str, batch: DataFrame) -> None:
+    """Loads one micro-batch of landed responses, then builds and checks the marts.
 
-def rebuild_marts(spark: SparkSession, store: TableStore, target: str) -> None:
-    """Rebuilds the lead fact, dimensions and reports from the stored raw tables."""
-    leads = store.current("leads")
-    users = store.current("users")
-    statuses = statuses_from_store(store)
-    if leads is None:
-        return
-    # A field that no record has had yet is null for all.
-    kinds = {"name": "string", "is_deleted": "boolean"}
-    cols = [F.col(c) if c in leads.columns else F.lit(None).cast(kinds.get(c, "bigint")).alias(c) for c in LEAD_SCALARS]
-    fct = M.fct_leads(S.stg_leads(leads.select(*cols)))
-    fct = materialize(spark, fct, "marts", "fct_leads", target)
-    if users is not None:
-        managers = materialize(spark, M.dim_managers(S.stg_users(users.select("id", "name", "email", "extract_id"))),
-                               "marts", "dim_managers", target)
-    else:
-        managers = None
-    materialize(spark, M.mart_leads_monthly(fct), "marts", "mart_leads_monthly", target)
-    if managers is not None and statuses is not None:
-        stages = materialize(spark, M.dim_stages(statuses), "marts", "dim_stages", target)
-        materialize(spark, M.mart_leads_by_stage(fct, managers, stages), "marts", "mart_leads_by_stage", target)
-
-
-def merge_changes_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
-    """Loads one micro-batch of landed responses, then rebuilds the marts.
-
-    The batch joins all responses landed so far, and polls are judged over
-    those: a retry or next page may land later than its poll, and an entity
-    stopped at a failed poll stays stopped until the poll is complete. Stored versions are
-    never replaced by older ones, so reading a poll again changes nothing.
-    An error other than a bad poll is raised before the commit, and the
-    batch is then loaded again.
+    Responses of polls that are not complete wait in ``schema``; nothing else is read
+    again. An error other than an incomplete poll is raised, and the batch is then
+    loaded again.
     """
-    store = TableStore(spark, target)
-    seq = batch_id + 1
-    if store.last_seq("_stream") >= seq:
-        return
-    store.write_version(RESPONSES, batch, f"{RESPONSES}-{seq:06d}")
-    landed = spark.read.parquet(store.table_dir(RESPONSES)).drop("_version")
-    for result in load_entities(spark, landed, target, raise_errors=False):
+    for result in load_entities(spark, batch, schema, raise_errors=False):
         if result.cause:
             raise result.cause
-    store.refresh()
-    rebuild_marts(spark, store, target)
-    store.commit("_stream", seq, f"stream-{seq:06d}", {}, None)
+    build_stored(spark, schema, fresh_dir(spark, "marts"))
 
 
-def stream_merge_changes(spark: SparkSession, responses: DataFrame, target: str, checkpoint: str) -> TableStore:
+def stream_merge_changes(spark: SparkSession, responses: DataFrame, schema: str, checkpoint: str) -> None:
+    """Runs the stream of landed responses until it is drained."""
     query = (
-        responses.writeStream.foreachBatch(lambda df, bid: merge_changes_batch(spark, target, df, bid))
+        responses.writeStream.foreachBatch(lambda df, _: merge_changes_batch(spark, schema, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     drain(query)
-    return TableStore(spark, target)
 
 
-def entity_state(spark: SparkSession, store: TableStore, entities=CHANGE_ENTITIES) -> DataFrame:
+def entity_state(spark: SparkSession, schema: str, entities=CHANGE_ENTITIES) -> DataFrame:
     """Row count and cursor (greatest stored updated_at) of each raw entity."""
-    parts = []
+    parts = [spark.createDataFrame([], "entity string, row_count bigint, cursor bigint")]
     for e in entities:
-        df = store.current(e)
-        if df is None:
-            continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.max("updated_at").cast("bigint").alias("cursor"))
-                     .select(F.lit(e).alias("entity"), "row_count", "cursor"))
-    if not parts:
-        return spark.createDataFrame([], "entity string, row_count bigint, cursor bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        df = stored(spark, f"{schema}.{e}")
+        if df is not None:
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.max("updated_at").alias("cursor")).select(
+                F.lit(e).alias("entity"), "row_count", "cursor"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_stream_merge_changes(spark: SparkSession, root: str) -> DataFrame:
-    base = fresh_dir(spark, "stream-merge")
-    store = stream_merge_changes(spark, read_stream(spark, root, "api_responses"), f"{base}/tables", f"{base}/checkpoint")
-    return entity_state(spark, store)
+    schema = new_schema(spark)
+    stream_merge_changes(spark, read_stream(spark, root, "api_responses"), schema, fresh_dir(spark, "stream-merge"))
+    return entity_state(spark, schema)

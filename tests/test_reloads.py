@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import tempfile
 
 import pytest
 
 from leadlake.operators.nested import evolve_schema
-from leadlake.operators.sinks import TableStore
+from leadlake.operators.sinks import new_schema
 from leadlake.plans import pipeline
 from leadlake.streaming import merges
 
@@ -27,15 +26,14 @@ def polls(spark, entity, *records, status=200, attempt=1, first=1):
 
 
 def stored(spark, target, table, *columns):
-    df = TableStore(spark, target).current(table)
-    return sorted(tuple(r) for r in df.select(*columns).collect())
+    return sorted(tuple(r) for r in spark.table(f"{target}.{table}").select(*columns).collect())
 
 
 def test_repeated_loads_change_nothing(spark):
     users = polls(spark, "users", *[[{"id": 1, "name": n}] for n in ("old", "mid", "new")])
     leads = polls(spark, "leads", *[
         [{"id": 5, "updated_at": 100, "name": n, "tags": [{"id": k}]}] for k, n in enumerate("ab")])
-    target = tempfile.mkdtemp(prefix="leadlake-reload-")
+    target = new_schema(spark)
     for _ in range(3):
         pipeline.load_entities(spark, users.union(leads), target, entities=("users", "leads"))
         assert stored(spark, target, "users", "id", "name") == [(1, "new")]
@@ -44,7 +42,7 @@ def test_repeated_loads_change_nothing(spark):
 
 
 def test_refresh_without_records_leaves_empty_tables(spark):
-    target = tempfile.mkdtemp(prefix="leadlake-refresh-")
+    target = new_schema(spark)
     full = polls(spark, "users", [{"id": 1, "groups": [{"id": 3}]}, {"id": 2}])
     pipeline.load_entities(spark, full, target, entities=("users",))
     assert len(stored(spark, target, "users", "id")) == 2
@@ -58,7 +56,7 @@ def test_schema_changes_keep_every_value(spark):
     got = {r["id"]: (r["price"], r["price__text"]) for r in evolve_schema(old, new).collect()}
     assert got == {1: (10, None), 2: (None, "1.5"), 3: (2, None), 4: (None, None)}
 
-    target = tempfile.mkdtemp(prefix="leadlake-evolve-")
+    target = new_schema(spark)
     first = polls(spark, "events", [{"id": "a", "created_at": 1}]).union(
         polls(spark, "leads", [{"id": 1, "updated_at": 1, "tags": [{"id": 7}]}]))
     later = polls(spark, "events", [{"id": "b", "created_at": 2, "note": "x"}], first=2).union(
@@ -66,7 +64,7 @@ def test_schema_changes_keep_every_value(spark):
     for batch in (first, later):
         pipeline.load_entities(spark, batch, target, entities=("events", "leads"))
     assert stored(spark, target, "events", "id", "note") == [("a", None), ("b", "x")]
-    assert [tuple(r) for r in TableStore(spark, target).current("leads__tags").orderBy("_root_id").select(
+    assert [tuple(r) for r in spark.table(f"{target}.leads__tags").orderBy("_root_id").select(
         "id", "id__text").collect()] == [(7, None), (None, "seven")]
 
 
@@ -75,14 +73,14 @@ def test_a_failed_poll_stops_the_stream_until_it_is_retried(spark):
     failed = polls(spark, "leads", [], status=500, first=2)
     after = polls(spark, "leads", [{"id": 3, "updated_at": 3, "is_deleted": False}], first=3)
     retry = polls(spark, "leads", [{"id": 2, "updated_at": 2, "is_deleted": False}], attempt=2, first=2)
-    target = tempfile.mkdtemp(prefix="leadlake-stream-")
-    for k, (batch, ids) in enumerate([(good.union(failed), [1]), (after, [1]), (retry, [1, 2, 3])]):
-        merges.merge_changes_batch(spark, target, batch, k)
+    target = new_schema(spark)
+    for batch, ids in [(good.union(failed), [1]), (after, [1]), (retry, [1, 2, 3])]:
+        merges.merge_changes_batch(spark, target, batch)
         assert stored(spark, target, "leads", "id") == [(i,) for i in ids]
 
 
 def test_a_batch_that_cannot_load_is_not_committed(spark, monkeypatch):
-    target = tempfile.mkdtemp(prefix="leadlake-broken-")
+    target = new_schema(spark)
     batch = polls(spark, "leads", [{"id": 1, "updated_at": 1, "is_deleted": False}])
 
     def broken(*_, **__):
@@ -91,6 +89,6 @@ def test_a_batch_that_cannot_load_is_not_committed(spark, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(pipeline, "load_entity", broken)
         with pytest.raises(OSError):
-            merges.merge_changes_batch(spark, target, batch, 0)
-    merges.merge_changes_batch(spark, target, batch, 0)
+            merges.merge_changes_batch(spark, target, batch)
+    merges.merge_changes_batch(spark, target, batch)
     assert stored(spark, target, "leads", "id") == [(1,)]

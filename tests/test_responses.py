@@ -7,12 +7,11 @@ from __future__ import annotations
 
 import json
 import os
-import tempfile
 
 import pytest
 
 from leadlake.plans.pipeline import load_entities, read_run_log
-from leadlake.operators.sinks import TableStore
+from leadlake.operators.sinks import new_schema, progress
 from leadlake.sources.responses import missing_pages, page_records, settle_responses
 from oracle import data_dir, duck_over
 
@@ -72,47 +71,46 @@ def test_page_records_keep_repeats(pages):
 
 
 def test_load_entities_end_to_end(spark, pages):
-    target = tempfile.mkdtemp(prefix="leadlake-load-")
+    target = new_schema(spark)
     results = load_entities(spark, pages, target, dag_run_id="run-1", raise_errors=False)
     by = {r.entity: r for r in results}
     assert by["leads"].status == "success" and by["leads"].rows["leads"] == 2
     assert by["events"].status == "failed"
     assert by["tasks"].status == "failed"
-    store = TableStore(spark, target)
-    leads = {r.id: r for r in store.current("leads").collect()}
+    leads = {r.id: r for r in spark.table(f"{target}.leads").collect()}
     assert leads[1].price == 5 and leads[1].price__text is None and leads[1].loss_reason_id is None
     assert leads[2].price is None and leads[2].price__text == "n/a" and leads[2].loss_reason_id == 7
-    stages = store.current("pipelines___embedded__statuses").collect()
+    stages = spark.table(f"{target}.pipelines___embedded__statuses").collect()
     assert sorted(r.id for r in stages) == [1, 2]
     log = {r.table_name: r for r in read_run_log(spark, target).collect()}
     assert log["events"].status == "failed" and log["events"].rows_loaded is None
     assert log["leads"].error == "" and log["leads"].rows_loaded == 2
-    assert store.cursor("events") is None
+    assert progress(spark, target)["events"].cursor is None
     # A rerun on the same responses loads nothing new and changes nothing.
     again = load_entities(spark, pages, target, dag_run_id="run-2", raise_errors=False)
     assert {r.entity: r.rows.get(r.entity) for r in again}["leads"] == 0
-    assert sorted(r.id for r in TableStore(spark, target).current("leads").collect()) == [1, 2]
+    assert sorted(r.id for r in spark.table(f"{target}.leads").collect()) == [1, 2]
 
 
 def test_failure_is_logged_then_raised(spark, pages):
     from leadlake.plans.pipeline import LoadFailed
 
-    target = tempfile.mkdtemp(prefix="leadlake-fail-")
+    target = new_schema(spark)
     with pytest.raises(LoadFailed):
         load_entities(spark, pages, target, entities=("events",))
     assert [r.status for r in read_run_log(spark, target).collect()] == ["failed"]
 
 
 def test_emptied_stage_list_removes_children(spark):
-    target = tempfile.mkdtemp(prefix="leadlake-children-")
+    target = new_schema(spark)
     first = _rows(spark, [(1, "pipelines", 1, "/p", 1, 200, _body("pipelines", [
         {"id": 7, "_embedded": {"statuses": [{"id": 1}, {"id": 2}]}}]))])
     second = _rows(spark, [(2, "pipelines", 1, "/p", 1, 200, _body("pipelines", [
         {"id": 7, "_embedded": {"statuses": []}}]))])
     load_entities(spark, first, target, entities=("pipelines",))
-    assert TableStore(spark, target).current("pipelines___embedded__statuses").count() == 2
+    assert spark.table(f"{target}.pipelines___embedded__statuses").count() == 2
     load_entities(spark, second, target, entities=("pipelines",))
-    assert TableStore(spark, target).current("pipelines___embedded__statuses").count() == 0
+    assert spark.table(f"{target}.pipelines___embedded__statuses").count() == 0
 
 
 def test_page_records_match_reference_json(spark):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 import pytest
 
+from leadlake.operators.sinks import new_schema
 from leadlake.plans import build, pipeline
 from leadlake.plans.normalize import schema_drift
 from leadlake.plans.profiling import feed_quality
@@ -16,7 +16,7 @@ from test_reloads import polls
 
 
 def test_load_summary_counts_rows_of_the_chosen_load(spark):
-    target = tempfile.mkdtemp(prefix="leadlake-summary-")
+    target = new_schema(spark)
     first = pipeline.load_entities(
         spark, polls(spark, "users", [{"id": 1, "groups": [{"id": 3}, {"id": 4}]}, {"id": 2}]), target, entities=("users",))
     got = pipeline.load_summary(spark, target, {r.load_id for r in first})

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from leadlake.operators.sinks import TableStore
+from leadlake.operators.sinks import new_schema
 from leadlake.streaming.appends import append_batch, stream_append_events
 from leadlake.streaming.merges import stage_counts, stream_stage_counts
 from leadlake.streaming.sources import read_stream
@@ -45,7 +45,7 @@ def test_append_stream_restarts_and_replays(spark):
     events = _events(spark)
     base = tempfile.mkdtemp(prefix="leadlake-stream-")
     landing = os.path.join(base, "landing")
-    target, ck = os.path.join(base, "tables"), os.path.join(base, "ck")
+    target, ck = new_schema(spark), os.path.join(base, "ck")
 
     def src():
         return read_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
@@ -55,14 +55,14 @@ def test_append_stream_restarts_and_replays(spark):
     _land(events, landing, 4, only={0, 1})
     stream_append_events(spark, src(), target, ck)
     _land(events, landing, 4, only={2, 3})
-    store = stream_append_events(spark, src(), target, ck)
-    streamed = {tuple(r) for r in store.current("events").select("id", "created_at").collect()}
+    rows = stream_append_events(spark, src(), target, ck).select("id", "created_at").collect()
+    streamed = {tuple(r) for r in rows}
 
-    one = TableStore(spark, os.path.join(base, "batch"))
-    append_batch(spark, one, events, 0)
-    append_batch(spark, one, events, 0)  # a replayed batch changes nothing
-    batch = {tuple(r) for r in one.current("events").select("id", "created_at").collect()}
-    assert streamed == batch and len(batch) > 0
+    one = new_schema(spark)
+    append_batch(spark, one, events)
+    append_batch(spark, one, events)  # a replayed batch changes nothing
+    batch = spark.table(f"{one}.events").select("id", "created_at").collect()
+    assert streamed == {tuple(r) for r in batch} and len(rows) == len(batch) > 0
 
 
 def test_stage_counts_stream_equals_batch(spark):
@@ -70,11 +70,11 @@ def test_stage_counts_stream_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="leadlake-counts-")
     landing = os.path.join(base, "landing")
     _land(leads, landing, 3)
-    store = stream_stage_counts(
+    counts = stream_stage_counts(
         spark, read_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=1),
-        os.path.join(base, "tables"), os.path.join(base, "ck"),
+        new_schema(spark), os.path.join(base, "ck"),
     )
-    got = {tuple(r) for r in store.current("stage_counts").collect()}
+    got = {tuple(r) for r in counts.collect()}
     want = {tuple(r) for r in stage_counts(latest_per_key(leads, "id")).collect()}
     assert got == want
 
@@ -86,7 +86,7 @@ def test_continuous_load_resumes_and_matches_batch(spark):
     responses = spark.read.parquet(os.path.join(data_dir("sf0.01"), "api_responses.parquet"))
     base = tempfile.mkdtemp(prefix="leadlake-merge-stream-")
     landing = os.path.join(base, "landing")
-    target, ck = os.path.join(base, "tables"), os.path.join(base, "ck")
+    target, ck = new_schema(spark), os.path.join(base, "ck")
 
     def src():
         return read_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
@@ -94,9 +94,10 @@ def test_continuous_load_resumes_and_matches_batch(spark):
     _land(responses, landing, 2, only={0})
     stream_merge_changes(spark, src(), target, ck)
     _land(responses, landing, 2, only={1})
-    streamed = {tuple(r) for r in entity_state(spark, stream_merge_changes(spark, src(), target, ck)).collect()}
+    stream_merge_changes(spark, src(), target, ck)
+    streamed = {tuple(r) for r in entity_state(spark, target).collect()}
 
-    batch_target = os.path.join(base, "batch")
+    batch_target = new_schema(spark)
     load_entities(spark, responses, batch_target, raise_errors=False)
-    batch = {tuple(r) for r in entity_state(spark, TableStore(spark, batch_target)).collect()}
+    batch = {tuple(r) for r in entity_state(spark, batch_target).collect()}
     assert streamed == batch and len(batch) == 4
