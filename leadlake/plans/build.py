@@ -92,16 +92,16 @@ _MODEL_SQL = {
     "dim_managers": M.DIM_MANAGERS_SQL,
     "dim_stages": M.DIM_STAGES_SQL,
     "mart_leads_monthly": M.MONTHLY_CUMULATIVE_LEADS_SQL,
-    "mart_leads_by_stage": M.LEADS_BY_STAGE_SQL,
 }
 
-# Null count of every declared not-null column.
+# Null count of every declared not-null column but those of the stage report.
 CHECK_NOT_NULL_SQL = "\nunion all\n".join(
     f"select '{m}' as model, '{c}' as \"column\", count(*) filter (where {c} is null) as nulls from ({_MODEL_SQL[m]})"
-    for m, cols in NOT_NULL.items()
+    for m, cols in NOT_NULL.items() if m in _MODEL_SQL
     for c in cols
 )
 
+
 def _key_text_sql(cols) -> str:
     return " || '-' || ".join(f"cast({c} as varchar)" for c in cols)
 

@@ -5,20 +5,22 @@ version: earlier versions, events and tasks strictly before that instant.
 The final status and the closing time are never features. Features are
 per-lead aggregates (map-side combined, one shuffle per source on the lead
 id); the model is Spark ML logistic regression, trained in a distributed
-pass over the closed leads.
+pass over the closed leads. A fifth of these is held out from learning and
+scored like the open ones, so that the scores can be checked against what happened.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import LOST_STATUS, WON_STATUS
 from leadlake.operators.versions import LEAD_SCALARS, latest_per_key
+from leadlake.session import fresh_dir
 from leadlake.sources.tables import read_raw
 
 # Event types counted as separate features.
@@ -27,8 +29,13 @@ EVENT_TYPES = (
     "incoming_chat_message", "entity_tag_added", "task_completed", "entity_responsible_changed",
 )
 
-# Categories known from a lead's first version: manager and pipeline.
+# Categories known from a lead's first version: manager and pipeline. They share a
+# fixed number of columns, however many managers there are.
 CATEGORIES = ("first_manager", "first_pipeline")
+CATEGORY_COLUMNS = 256
+
+# Closed leads whose id is divisible by this take no part in learning.
+HELD_OUT = 5
 
 FEATURES = (
     "prev_versions", "prev_statuses", "prev_managers", "prev_pipelines", "prev_price",
@@ -37,11 +44,11 @@ FEATURES = (
 
 
 def lead_features(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFrame) -> DataFrame:
-    """One row per lead: id, label (1 won, 0 lost, null open), is_open, features."""
+    """One row per live lead: id, label (1 won, 0 lost, null open), is_open, features."""
     leads = lead_feed.select(*LEAD_SCALARS)
     current = latest_per_key(leads, "id").select(
         "id", F.col("updated_at").alias("_t"), F.col("status_id").alias("_status"),
-        F.col("is_deleted").alias("_deleted"), "name",
+        F.col("is_deleted").alias("_deleted"),
     )
     label = (
         F.when(F.col("_status") == WON_STATUS, F.lit(1.0))
@@ -49,13 +56,6 @@ def lead_features(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFr
     )
     cutoff = current.select("id", "_t")
 
-    first = latest_per_key(
-        leads, "id", order=[F.col(c).asc_nulls_last() for c in ("updated_at", "extract_id", "page", "position")]
-    ).select(
-        "id",
-        F.col("responsible_user_id").cast("string").alias("first_manager"),
-        F.col("pipeline_id").cast("string").alias("first_pipeline"),
-    )
     earlier = leads.join(cutoff, "id").where(F.col("updated_at") < F.col("_t"))
     versions = earlier.groupBy("id").agg(
         F.count(F.lit(1)).alias("prev_versions"),
@@ -63,7 +63,12 @@ def lead_features(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFr
         F.countDistinct("responsible_user_id").alias("prev_managers"),
         F.countDistinct("pipeline_id").alias("prev_pipelines"),
         F.max("price").alias("prev_price"),
-    )
+        F.max(F.col("name").isNotNull().cast("double")).alias("has_name"),
+        F.min(F.struct("updated_at", "extract_id", "page", "position", "responsible_user_id", "pipeline_id")).alias("_first"),
+    ).select(
+        "*", F.col("_first.responsible_user_id").cast("string").alias("first_manager"),
+        F.col("_first.pipeline_id").cast("string").alias("first_pipeline"),
+    ).drop("_first")
 
     ev = crm_events.select("id", F.col("entity_id").alias("lead"), "type", "created_at").dropDuplicates(["id"])
     ev = ev.join(cutoff.withColumnRenamed("id", "lead"), "lead").where(F.col("created_at") < F.col("_t"))
@@ -80,52 +85,41 @@ def lead_features(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFr
     tasks = tk.groupBy(F.col("entity_id").alias("id")).agg(F.count(F.lit(1)).alias("tasks"))
 
     out = (
-        current.join(first, "id", "left")
-        .join(versions, "id", "left")
+        current.join(versions, "id", "left")
         .join(events, "id", "left")
         .join(tasks, "id", "left")
     )
-    filled = {c: 0 for c in FEATURES if c not in ("has_prev_price", "has_name")}
+    filled = {c: 0 for c in FEATURES if c != "has_prev_price"}
     out = out.withColumn("has_prev_price", F.col("prev_price").isNotNull().cast("double"))
-    out = out.withColumn("has_name", F.col("name").isNotNull().cast("double"))
     out = out.fillna(filled).fillna({c: "unknown" for c in CATEGORIES})
     for c in FEATURES:
         out = out.withColumn(c, F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))
-    is_open = (~F.col("_status").isin(WON_STATUS, LOST_STATUS)) & (F.col("_deleted") == F.lit(False))
-    return out.select("id", label.alias("label"), is_open.alias("is_open"), *FEATURES, *CATEGORIES)
+    return out.where(~F.col("_deleted")).select(
+        "id", label.alias("label"), label.isNull().alias("is_open"), *FEATURES, *CATEGORIES)
 
 
 def fit_win_model(train: DataFrame) -> PipelineModel:
-    """One-hot categories, standardized counts, L2-regularized logistic regression.
-
-    Categories unseen in training fall into their own bucket when scoring.
-    """
+    """Hashed categories, standardized counts, L2-regularized logistic regression."""
     stages = [
-        StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_ix" for c in CATEGORIES],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES],
-                      handleInvalid="keep"),
+        FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=CATEGORY_COLUMNS),
         VectorAssembler(inputCols=list(FEATURES), outputCol="counts"),
         StandardScaler(inputCol="counts", outputCol="counts_std", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["counts_std", *[f"{c}_oh" for c in CATEGORIES]], outputCol="features"),
+        VectorAssembler(inputCols=["counts_std", "categories"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05),
     ]
     return Pipeline(stages=stages).fit(train)
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``(id, p_won)`` for the given feature rows."""
-    return model.transform(rows).select(
-        "id", vector_to_array("probability")[1].alias("p_won")
-    )
-
-
 def lead_win_probability(lead_feed: DataFrame, crm_events: DataFrame, task_feed: DataFrame) -> DataFrame:
-    """Trains on every closed lead and scores every open live lead."""
-    feats = lead_features(lead_feed, crm_events, task_feed).persist()
-    model = fit_win_model(feats.where(F.col("label").isNotNull()))
-    out = score(model, feats.where(F.col("is_open")))
-    return out
+    """``(id, held_out, p_won)`` of every open live lead and of the closed ones held out from learning."""
+    leads = lead_features(lead_feed, crm_events, task_feed).withColumn(
+        "held_out", ~F.col("is_open") & (F.col("id") % HELD_OUT == 0)).persist()
+    # The stored model holds what it learned and nothing of the session that trained it.
+    path = fresh_dir(lead_feed.sparkSession, "win-model")
+    fit_win_model(leads.where("not is_open and not held_out")).save(path)
+    model = PipelineModel.load(path)
+    return model.transform(leads.where("is_open or held_out")).select(
+        "id", "held_out", vector_to_array("probability")[1].alias("p_won"))
 
 
 def run_lead_win_probability(spark: SparkSession, root: str) -> DataFrame:
