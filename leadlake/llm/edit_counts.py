@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm.tokens import encoder, tokenizer_path
+from leadlake.llm.tokens import ENCODED_BYTES, encoder, tokenizer_path
 from leadlake.llm.words import text_slices
 from leadlake.session import fresh_dir
 
@@ -110,7 +110,7 @@ class TokenTree:
 def _build(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     encode = encoder(path).encode
     for batch in batches:
-        for start, texts in text_slices(batch.column(2)):
+        for start, texts in text_slices(batch.column(2), ENCODED_BYTES):
             leaves = [_LEAF.findall(text or "") for text in texts.to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in leaves])]).astype(np.int32)
             flat = [leaf for x in leaves for leaf in x]
@@ -139,7 +139,7 @@ def _apply(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
         return len(encode([text])[0])
 
     for batch in batches:
-        for start, texts in text_slices(batch.column(1)):
+        for start, texts in text_slices(batch.column(1), ENCODED_BYTES):
             rows = []
             for k, text in enumerate(texts.to_pylist(), start):
                 chars, tokens = (batch.column(c)[k].values.to_numpy() for c in (2, 3))

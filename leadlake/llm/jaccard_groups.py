@@ -6,9 +6,10 @@ reaches a bound. The join goes from cheap to exact:
 1. Documents with equal sets form one class, kept once.
 2. Classes whose smallest run hash agrees, as it mostly does for near copies, form
    groups of bounded size. A group is stored as the union of its members' probe runs.
-3. Sets above the bound must share a probe run: the first runs of a set, so many
-   that leaving all of them out would break the bound. Two groups can hold a link
-   only if their unions overlap, and a group within itself only if members do.
+3. Sets above the bound must share ``SHARED_PROBES`` of their probe runs: the first
+   runs of a set, so many that sharing fewer of them would break the bound. Two groups
+   can hold a link only if their unions overlap in as many runs, and a group within
+   itself only if members overlap.
 4. Only such pairs of groups are opened, and their full sets are compared.
 
 "First" is an order that puts runs found in many documents last, so texts that
@@ -40,6 +41,9 @@ from leadlake.sources.tables import read_raw
 
 RUN_WORDS = 3
 MIN_PERCENT = 90
+# Probe runs that two linked sets share at least, if they are not smaller than that.
+# Each one more lengthens the probes by one run and opens fewer groups.
+SHARED_PROBES = 8
 # Members and runs of a group; larger crowds are split over several groups.
 GROUP_DOCS = 64
 GROUP_RUNS = 1 << 18
@@ -60,7 +64,7 @@ def _sets(texts: pa.Array, hasher: WordHasher, size: int) -> Words:
 def _repeated_runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        for _, texts in text_slices(batch.column(0), 16 << 20):
+        for _, texts in text_slices(batch.column(0)):
             runs, counts = np.unique(_sets(texts, hasher, size).hashes, return_counts=True)
             again = counts > 1
             yield pa.RecordBatch.from_pydict({"run": runs[again].view(np.int64), "n": counts[again].astype(np.int64)})
@@ -84,6 +88,11 @@ def repeated_run_map(spark: SparkSession, docs: DataFrame, size: int) -> np.ndar
     return bit_map(counted.where(F.col("n") >= least), "run")
 
 
+def least_overlap(n, percent: int):
+    """The runs that a set of ``n`` has in common with any set it is linked to, at least."""
+    return -(-percent * n // 100)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, size: int, percent: int):
     hasher = WordHasher()
     for batch in batches:
@@ -93,8 +102,7 @@ def _describe(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, size: int
             texts_of = np.repeat(np.arange(len(n)), n)
             order = np.lexsort((sets.hashes, in_map(sets.hashes, repeated), texts_of))
             rank = np.arange(len(order)) - np.repeat(sets.first[:-1], n)
-            # A set above the bound keeps at least this many runs of n in common.
-            probes = n - -(-percent * n // 100) + 1
+            probes = n - least_overlap(n, percent) + np.minimum(least_overlap(n, percent), SHARED_PROBES)
             chosen = rank < np.repeat(probes, n)
             ends = np.concatenate([[0], np.cumsum(np.where(n > 0, probes, 0))]).astype(np.int32)
             # Two sums over the set tell equal sets; each has 64 bits.
@@ -210,10 +218,12 @@ def similar_components(spark: SparkSession, docs: DataFrame, size: int = RUN_WOR
     # Pairs of groups that share a run, a group whose members do paired with itself.
     left, right = unions.alias("a"), unions.alias("b")
     meeting = left.join(right, (F.col("a.run") == F.col("b.run")) & (F.col("a.group_id") < F.col("b.group_id"))).select(
-        F.col("a.group_id").alias("left_id"), F.col("b.group_id").alias("right_id")).distinct()
+        F.col("a.group_id").alias("left_id"), F.col("b.group_id").alias("right_id")).groupBy("left_id", "right_id").agg(
+        F.count("*").alias("shared"))
     a, b = (spans.select(*[F.col(c).alias(f"{side}_{c[:5]}") for c in ("group_id", "least", "most")]) for side in "ab")
     close = meeting.join(a, F.col("left_id") == F.col("a_group")).join(b, F.col("right_id") == F.col("b_group")).where(
-        (100 * F.col("a_most") >= percent * F.col("b_least")) & (100 * F.col("b_most") >= percent * F.col("a_least")))
+        (100 * F.col("a_most") >= percent * F.col("b_least")) & (100 * F.col("b_most") >= percent * F.col("a_least"))
+        & (F.col("shared") >= F.least(F.lit(SHARED_PROBES), F.ceil(percent * F.least("a_least", "b_least") / 100))))
     alone = unions.where("n_docs > 1").select(
         F.col("group_id").alias("left_id"), F.col("group_id").alias("right_id")).distinct()
     pairs = _stored(spark, close.select("left_id", "right_id").unionByName(alone), "group-pairs")

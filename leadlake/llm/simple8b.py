@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlake.llm.tokens import encoder, tokenizer_path
+from leadlake.llm.tokens import ENCODED_BYTES, encoder, tokenizer_path
 from leadlake.llm.words import text_slices
 from leadlake.session import fresh_dir
 from leadlake.sources.tables import read_raw
@@ -126,7 +126,7 @@ def _blocks(path: str, end_id: int):
                                               schema=_ARROW_BLOCK)
 
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), ENCODED_BYTES):
                 ids = batch.column(0)[first:first + len(texts)].to_pylist()
                 for doc_id, tokens in zip(ids, encode_texts(texts.to_pylist())):
                     doc_ids.append(doc_id)

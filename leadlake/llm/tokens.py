@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 
 # Words kept per worker process; later ones are encoded each time they occur.
 MEMO_WORDS = 600_000
+# Texts encoded together, in bytes; their new words are learned in one go.
+ENCODED_BYTES = 4 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Marks that always start a new piece after a letter.

@@ -2,7 +2,7 @@
 
 A word is a run of characters other than the space and the ASCII controls
 9 to 13, with A-Z lower-cased. All steps work on whole Arrow batches with
-numpy, in slices of a few megabytes so that memory does not grow with the batch.
+numpy, in slices of a megabyte so that memory does not grow with the batch.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 # White space that separates words, as a regular-expression class body.
 SPACE_CLASS = r"\x20\x09-\x0D"
-SLICE_BYTES = 4 << 20
+# Texts hashed together, in bytes. Larger slices take more memory and no less time.
+SLICE_BYTES = 1 << 20
 # Bits of a map of hashes: 8 MB, whatever it is made of.
 MAP_BITS = 1 << 26
 
