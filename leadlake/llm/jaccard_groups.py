@@ -209,21 +209,17 @@ def similar_components(spark: SparkSession, docs: DataFrame, size: int = RUN_WOR
     runs_before = F.sum("n_runs").over(crowd.rowsBetween(Window.unboundedPreceding, -1))
     part = F.greatest(F.row_number().over(crowd) / GROUP_DOCS, F.coalesce(runs_before, F.lit(0)) / GROUP_RUNS)
     members = _stored(spark, heads.select(
-        "doc_id", "n_runs", "probes", F.xxhash64("smallest", "step", F.floor(part)).alias("group_id")), "run-groups")
-    spans = members.groupBy("group_id").agg(
-        F.min("n_runs").alias("least"), F.max("n_runs").alias("most"))
-    unions = members.select("group_id", F.explode("probes").alias("run")).groupBy("group_id", "run").agg(
-        F.count("*").alias("n_docs"))
+        "doc_id", "n_runs", "step", "probes", F.xxhash64("smallest", "step", F.floor(part)).alias("group_id")), "run-groups")
+    unions = members.select("group_id", "step", "n_runs", F.explode("probes").alias("run")).groupBy(
+        "group_id", "step", "run").agg(F.count("*").alias("n_docs"), F.min("n_runs").alias("least"))
 
-    # Pairs of groups that share a run, a group whose members do paired with itself.
+    # Pairs of groups that share enough runs, a group whose members share one paired with itself.
     left, right = unions.alias("a"), unions.alias("b")
-    meeting = left.join(right, (F.col("a.run") == F.col("b.run")) & (F.col("a.group_id") < F.col("b.group_id"))).select(
-        F.col("a.group_id").alias("left_id"), F.col("b.group_id").alias("right_id")).groupBy("left_id", "right_id").agg(
-        F.count("*").alias("shared"))
-    a, b = (spans.select(*[F.col(c).alias(f"{side}_{c[:5]}") for c in ("group_id", "least", "most")]) for side in "ab")
-    close = meeting.join(a, F.col("left_id") == F.col("a_group")).join(b, F.col("right_id") == F.col("b_group")).where(
-        (100 * F.col("a_most") >= percent * F.col("b_least")) & (100 * F.col("b_most") >= percent * F.col("a_least"))
-        & (F.col("shared") >= F.least(F.lit(SHARED_PROBES), F.ceil(percent * F.least("a_least", "b_least") / 100))))
+    meeting = left.join(right, (F.col("a.run") == F.col("b.run")) & (F.col("a.group_id") < F.col("b.group_id"))
+                        & (F.abs(F.col("a.step") - F.col("b.step")) <= 1))
+    close = meeting.groupBy(F.col("a.group_id").alias("left_id"), F.col("b.group_id").alias("right_id")).agg(
+        F.count("*").alias("shared"), F.min(F.least("a.least", "b.least")).alias("least")).where(
+        F.col("shared") >= F.least(F.lit(SHARED_PROBES), F.ceil(percent * F.col("least") / 100)))
     alone = unions.where("n_docs > 1").select(
         F.col("group_id").alias("left_id"), F.col("group_id").alias("right_id")).distinct()
     pairs = _stored(spark, close.select("left_id", "right_id").unionByName(alone), "group-pairs")
