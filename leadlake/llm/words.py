@@ -22,6 +22,8 @@ SPACE_CLASS = r"\x20\x09-\x0D"
 SLICE_BYTES = 1 << 20
 # Bits of a map of hashes: 8 MB, whatever it is made of.
 MAP_BITS = 1 << 26
+# Bits of one of Spark's bitmaps.
+BLOCK_BITS = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -130,11 +132,12 @@ def distinct_sets(hashes: Words) -> Words:
 def bit_map(hashes: DataFrame, column: str) -> np.ndarray:
     """A set of hashes as a bit map of fixed size; a few others may seem to be in it."""
     place = f"shiftrightunsigned({column}, {65 - MAP_BITS.bit_length()})"
-    words = hashes.where(F.col(column).isNotNull()).groupBy(F.expr(f"cast({place} div 64 as int)").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({place} % 64 as int))")).alias("bits")).toPandas()
-    out = np.zeros(MAP_BITS // 64, dtype=np.int64)
-    out[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return out.view(np.uint8)
+    blocks = hashes.where(F.col(column).isNotNull()).groupBy(F.expr(f"cast({place} div {BLOCK_BITS} as int)").alias("block")).agg(
+        F.bitmap_construct_agg(F.expr(f"{place} % {BLOCK_BITS}")).alias("bits")).collect()
+    out = np.zeros((MAP_BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
+    for row in blocks:
+        out[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return out.reshape(-1)
 
 
 def in_map(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
