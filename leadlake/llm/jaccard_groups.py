@@ -49,6 +49,8 @@ GROUP_DOCS = 64
 GROUP_RUNS = 1 << 18
 # Runs that the map of repeated runs may hold, so that few others fall on a set bit.
 MAP_RUNS = MAP_BITS >> 3
+# Texts whose sets are made together, in bytes: less memory than with the usual slices, and no more time.
+SET_BYTES = 1 << 18
 
 
 def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -96,7 +98,7 @@ def least_overlap(n, percent: int):
 def _describe(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, size: int, percent: int):
     hasher = WordHasher()
     for batch in batches:
-        for start, texts in text_slices(batch.column(1)):
+        for start, texts in text_slices(batch.column(1), SET_BYTES):
             sets = _sets(texts, hasher, size)
             n = np.diff(sets.first)
             texts_of = np.repeat(np.arange(len(n)), n)
@@ -126,7 +128,7 @@ def _group_sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, size: int
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         batch = batch.filter(pa.array(in_map(mix(ids), wanted)))
-        for start, texts in text_slices(batch.column(1)):
+        for start, texts in text_slices(batch.column(1), SET_BYTES):
             sets = _sets(texts, hasher, size)
             data = sets.hashes.tobytes()
             rows = [data[8 * a:8 * b] for a, b in zip(sets.first[:-1], sets.first[1:])]
