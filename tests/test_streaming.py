@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlake.operators.sinks import new_schema
 from leadlake.streaming.appends import append_batch, stream_append_events
 from leadlake.streaming.merges import stage_counts, stream_stage_counts
-from leadlake.streaming.sources import read_stream
+from leadlake.streaming.sources import drain, read_stream
 from leadlake.operators.versions import LEAD_SCALARS, latest_per_key
 from oracle import data_dir
 
@@ -65,6 +65,20 @@ def test_append_stream_restarts_and_replays(spark):
     assert streamed == {tuple(r) for r in batch} and len(rows) == len(batch) > 0
 
 
+def test_stream_reads_a_table_of_one_file_of_many_or_of_partitions(spark):
+    base = tempfile.mkdtemp(prefix="leadlake-layouts-")
+    rows = spark.range(40).withColumn("kind", F.col("id") % 2)
+    rows.repartition(4).write.parquet(f"{base}/many.parquet")
+    rows.write.partitionBy("kind").parquet(f"{base}/parted.parquet")
+    rows.toPandas().to_parquet(f"{base}/one.parquet")
+    for table in ("one", "many", "parted"):
+        query = read_stream(spark, base, table).writeStream.format("parquet").option(
+            "checkpointLocation", f"{base}/ck-{table}").trigger(availableNow=True).start(f"{base}/out-{table}")
+        drain(query)
+        got = spark.read.parquet(f"{base}/out-{table}").select("id", "kind").collect()
+        assert sorted(tuple(r) for r in got) == [(i, i % 2) for i in range(40)]
+
+
 def test_stage_counts_stream_equals_batch(spark):
     leads = spark.read.parquet(os.path.join(data_dir("sf0.01"), "lead_feed.parquet")).select(*LEAD_SCALARS)
     base = tempfile.mkdtemp(prefix="leadlake-counts-")
