@@ -50,6 +50,14 @@ def test_refresh_without_records_leaves_empty_tables(spark):
     assert stored(spark, target, "users", "id") == stored(spark, target, "users__groups", "id") == []
 
 
+def test_backfill_counts_tables_though_an_entity_has_none(spark, tmp_path):
+    users, leads = polls(spark, "users", [{"id": 1}, {"id": 2}]), polls(spark, "leads", [], status=500)
+    users.union(leads).write.parquet(f"{tmp_path}/api_responses.parquet")
+    got = pipeline.run_full_refresh_backfill(spark, str(tmp_path), entities=("users", "leads"))
+    assert [tuple(r) for r in got.collect()] == [("users", 2)]
+    assert pipeline.run_full_refresh_backfill(spark, str(tmp_path), entities=("leads",)).collect() == []
+
+
 def test_schema_changes_keep_every_value(spark):
     old = spark.createDataFrame([(1, 10)], "id long, price long")
     new = spark.createDataFrame([(2, 1.5), (3, 2.0), (4, None)], "id long, price double")
