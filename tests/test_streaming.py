@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadlake.operators.sinks import new_schema
+from leadlake.streaming import appends, merges, windows
 from leadlake.streaming.appends import append_batch, stream_append_events
 from leadlake.streaming.merges import stage_counts, stream_stage_counts
 from leadlake.streaming.sources import drain, read_stream
@@ -115,3 +117,13 @@ def test_continuous_load_resumes_and_matches_batch(spark):
     load_entities(spark, responses, batch_target, raise_errors=False)
     batch = {tuple(r) for r in entity_state(spark, batch_target).collect()}
     assert streamed == batch and len(batch) == 4
+
+
+@pytest.mark.parametrize("run", [
+    windows.run_events_per_type_hourly,
+])
+def test_tables_of_many_files_give_the_same_rows(spark, small_dir, tmp_path, run):
+    for table in ("crm_events", "lead_feed", "api_responses"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    one, many = (run(spark, folder).collect() for folder in (small_dir, str(tmp_path)))
+    assert sorted(map(str, one)) == sorted(map(str, many)) and one
