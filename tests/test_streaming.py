@@ -124,6 +124,7 @@ def test_continuous_load_resumes_and_matches_batch(spark):
     windows.run_manager_activity_sliding,
     appends.run_stream_append_events,
     merges.run_stream_merge_changes,
+    merges.run_stream_stage_counts,
 ])
 def test_tables_of_many_files_give_the_same_rows(spark, small_dir, tmp_path, run):
     for table in ("crm_events", "lead_feed", "api_responses"):
