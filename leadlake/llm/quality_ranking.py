@@ -6,8 +6,10 @@ the weights come from a logistic loss on feature differences. The threshold is
 the quantile of the learned scores at the share of bad documents, and scores
 are shifted so that it lies at ``THRESHOLD``.
 
-Training uses at most ``TRAIN_DOCS`` labelled documents per label; scoring
-covers every document. Features see nothing but the text.
+Every labelled document takes part in training and in the threshold. As all pairs
+of a large corpus are too many, documents are dealt to groups of about ``GROUP``,
+and every good document of a group is compared with every bad one of it. Each step
+of the fit adds up the groups' sums in Spark. Features see nothing but the text.
 
 Defined results for odd rows: a null or empty text has the features of an empty
 text and a score like any other; labels other than 0 and 1 are ignored; without
@@ -27,8 +29,10 @@ from leadlake.llm.words import WordHasher, distinct_sets, shingles, text_slices
 from leadlake.session import fresh_dir
 from leadlake.sources.tables import read_raw
 
-TRAIN_DOCS = 10_000
-PAIRS = 60_000
+GROUP = 256
+# Documents of the rarer label that each group gets, on average, if need be by dealing them repeatedly.
+RARE = 32
+STEPS = 25
 PENALTY = 1e-3
 THRESHOLD = 0.3
 
@@ -93,30 +97,52 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.shift, -500, 500)))
 
 
-def fit_ranking(good: np.ndarray, bad: np.ndarray, bad_share: float, seed: int = 7) -> Ranking:
-    """Fits the pairwise logistic loss by Newton steps on random (good, bad) pairs."""
-    if not len(good) or not len(bad):
-        return Ranking(np.zeros(N_FEATURES), 500.0)
-    draw = np.random.default_rng(seed)
-    scale = np.concatenate([good, bad]).std(axis=0) + 1e-6
-    lead = (good[draw.integers(len(good), size=PAIRS)] - bad[draw.integers(len(bad), size=PAIRS)]) / scale
-    weights = np.zeros(lead.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(lead @ weights, -500, 500)))
-        slope = lead.T @ (1 - p) / PAIRS - PENALTY * weights
-        curve = (lead.T * (p * (1 - p))) @ lead / PAIRS + PENALTY * np.eye(len(weights))
+def deal_groups(labelled: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """(good, bad): the features of the documents of each group that has both."""
+    groups = -(-sum(counts.values()) // GROUP)
+    dealt = [labelled.where(F.col("quality") == label).select(
+        "quality", "features", F.explode(F.sequence(F.lit(1), F.lit(max(1, -(-RARE * groups // n))))).alias("copy"), "doc_id").select(
+        F.pmod(F.xxhash64("doc_id", "copy"), F.lit(groups)).alias("group"), "quality", "features") for label, n in counts.items()]
+    # In a fixed order, as sums of fractions depend on it.
+    side = [F.sort_array(F.collect_list(F.when(F.col("quality") == label, F.col("features")))).alias(name)
+            for label, name in ((1, "good"), (0, "bad"))]
+    return dealt[0].unionByName(dealt[1]).groupBy("group").agg(*side).where("size(good) > 0 and size(bad) > 0").drop("group")
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES).astype(float)
+
+
+def pair_sums(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of (good, bad) pairs, then slope and curvature of their logistic loss, in one row."""
+    p = 1 / (1 + np.exp(-np.clip(np.subtract.outer(good @ weights, bad @ weights), -500, 500)))
+    slope = (1 - p).sum(axis=1) @ good - (1 - p).sum(axis=0) @ bad
+    q = p * (1 - p)
+    cross = good.T @ q @ bad
+    curve = (good.T * q.sum(axis=1)) @ good + (bad.T * q.sum(axis=0)) @ bad - cross - cross.T
+    return np.concatenate([[p.size], slope, curve.ravel()])
+
+
+def fit_weights(groups: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Fits the pairwise logistic loss by Newton steps over all groups."""
+    weights = np.zeros(N_FEATURES)
+    for _ in range(STEPS):
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + N_FEATURES + N_FEATURES ** 2)
+            for batch in batches:
+                for good, bad in zip(batch.column(0), batch.column(1)):
+                    total += pair_sums(_matrix(good.values) / scale, _matrix(bad.values) / scale, weights)
+            yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(total)), pa.int32()), "value": total})
+
+        found = groups.mapInArrow(sums, "place int, value double").groupBy("place").agg(F.sum("value")).collect()
+        n, *rest = (value for _, value in sorted(found))
+        slope = np.array(rest[:N_FEATURES]) / n - PENALTY * weights
+        curve = np.array(rest[N_FEATURES:]).reshape(N_FEATURES, N_FEATURES) / n + PENALTY * np.eye(N_FEATURES)
         step = np.linalg.solve(curve, slope)
-        weights += step
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    weights /= scale
-    # The two samples may be of unlike share; weigh them back to the labels' own.
-    scores = np.concatenate([good @ weights, bad @ weights])
-    mass = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-    order = np.argsort(scores)
-    cut = min(int(np.searchsorted(np.cumsum(mass[order]), bad_share)), len(order) - 2)
-    limit = scores[order][cut:cut + 2].mean()
-    return Ranking(weights, np.log(THRESHOLD / (1 - THRESHOLD)) - limit)
+    return weights / scale
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -124,38 +150,49 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def learn(features: DataFrame, labels: DataFrame) -> Ranking:
-    """Trains on labelled documents outside the held-out fifth, at most ``TRAIN_DOCS`` per label."""
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("quality")).where(
-        F.col("quality").isin(0, 1) & ~is_held_out())
-    shares = {r["quality"]: r["n"] for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    sample = []
-    for label in (1, 0):
-        # Equal draws from both labels, in an order that only the id decides.
-        ids = known.where(F.col("quality") == label).select("doc_id").distinct()
-        rows = ids.join(features, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCS).toPandas()
-        sample.append(np.array(rows["features"].tolist(), dtype=float).reshape(len(rows), N_FEATURES))
-    return fit_ranking(*sample, bad_share=shares.get(0, 0) / max(sum(shares.values()), 1))
+def _scores(features: DataFrame, ranking: Ranking, raw: bool = False) -> DataFrame:
+    """(doc_id, score) of each row; ``raw`` scores are the linear ones."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _matrix(batch.column(1))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column(0), "score": rows @ ranking.weights if raw else ranking.score(rows)})
+
+    return features.select("doc_id", "features").mapInArrow(score, "doc_id long, score double")
+
+
+def learn(spark: SparkSession, features: DataFrame, labels: DataFrame) -> Ranking:
+    """Trains on all labelled documents outside the held-out fifth."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")).where(
+        F.col("quality").isin(0, 1) & ~is_held_out()).distinct()
+    path = fresh_dir(spark, "quality-labelled")
+    known.join(features, "doc_id").write.parquet(path)
+    labelled = spark.read.parquet(path)
+    counts = {r["quality"]: r["n"] for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    if len(counts) < 2:
+        return Ranking(np.zeros(N_FEATURES), 500.0)
+    spread = labelled.select(*[F.stddev_pop(F.col("features")[k]) for k in range(N_FEATURES)]).first()
+    path = fresh_dir(spark, "quality-groups")
+    deal_groups(labelled, counts).write.parquet(path)
+    weights = fit_weights(spark.read.parquet(path), np.array(spread) + 1e-6)
+    # Half way between the last score that counts as bad and the next one.
+    n = sum(counts.values())
+    limits = _scores(labelled, Ranking(weights, 0.0), raw=True).agg(F.percentile_approx(
+        "score", [(counts[0] - 0.5) / n, (counts[0] + 0.5) / n], 100_000)).first()[0]
+    return Ranking(weights, np.log(THRESHOLD / (1 - THRESHOLD)) - np.mean(limits))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: held_out, score (0 to 1, higher is better) and predicted."""
     features = feature_table(spark, docs)
-    ranking = learn(features, labels)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": ranking.score(rows.astype(float))})
-
-    scored = features.mapInArrow(score, "doc_id long, score double")
+    scored = _scores(features, learn(spark, features, labels))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` at or above the threshold, with all their columns and without a shuffle."""
-    ranking = learn(feature_table(spark, docs), labels)
+    ranking = learn(spark, feature_table(spark, docs), labels)
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

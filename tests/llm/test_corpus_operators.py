@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadlake.llm import (
@@ -121,6 +122,29 @@ def test_ranking_tells_held_out_junk(spark):
         k for k, row in got.items() if row["predicted"]}
 
 
+def test_every_labelled_document_takes_part_in_the_ranking(spark):
+    # Made-up features: the label is the first one. Two bad documents among many good ones still meet all of them.
+    def labelled(bad, good):
+        return spark.range(bad + good).select("id", (F.col("id") >= bad).cast("int").alias("quality")).select(
+            F.col("id").alias("doc_id"), "quality", F.transform(F.sequence(F.lit(1), F.lit(quality_ranking.N_FEATURES)), lambda k: F.when(
+                k == 1, F.col("quality")).when(k == 2, F.col("id")).otherwise(0).cast("float")).alias("features"))
+
+    for bad, good in ((2, 30_000), (15_000, 15_000)):
+        groups = quality_ranking.deal_groups(labelled(bad, good), {0: bad, 1: good})
+        ids = groups.select(F.explode(F.concat("good", "bad")).alias("f")).select(F.col("f")[1])
+        assert ids.distinct().count() == bad + good
+
+
+def test_pair_sums_equal_those_of_single_pairs():
+    draw = np.random.default_rng(5)
+    good, bad, weights = draw.normal(size=(7, 4)), draw.normal(size=(3, 4)), draw.normal(size=4)
+    n, slope, curve = 0, np.zeros(4), np.zeros((4, 4))
+    for x in (g - b for g in good for b in bad):
+        p = 1 / (1 + np.exp(-x @ weights))
+        n, slope, curve = n + 1, slope + (1 - p) * x, curve + p * (1 - p) * np.outer(x, x)
+    assert np.allclose(quality_ranking.pair_sums(good, bad, weights), [n, *slope, *curve.ravel()])
+
+
 def test_secret_formats_and_guess_cost(spark):
     # Credentials made up for the test.
     text = "Password: 'abc' token=abcdef1 AKIA" + "Z" * 16 + " " + "0f" * 12 + " passphrase is x9$Kq2!vLp, pwd=changeme"
