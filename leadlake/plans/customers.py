@@ -9,6 +9,7 @@ from leadlake.functions import WON_STATUS
 from leadlake.operators.sinks import PART, new_schema, overwrite_parts, stored
 from leadlake.operators.versions import LEAD_SCALARS, latest_per_key, live_rows
 from leadlake.plans.identity import contact_dedup_clusters
+from leadlake.session import fresh_dir
 from leadlake.sources.tables import read_raw
 
 
@@ -69,9 +70,13 @@ def mark_erased(feeds: dict[str, DataFrame], erased: DataFrame) -> dict[str, Dat
     contacts = feeds["contact_feed"].join(ids, F.col("id") == F.col("_erased"), "left")
     about = (F.col("entity_type") == "contacts") & (F.col("entity_id") == F.col("_erased"))
     tasks = feeds["task_feed"].join(ids, about, "left")
-    # Each distinct list that names an erased contact is looked up once.
+    # Each distinct list that names an erased contact is looked up once. They are few, and stored: so Spark knows their size,
+    # and can split the leads that share a list, as most have none or the same one.
     lists = feeds["lead_feed"].select("contact_ids").distinct().select("contact_ids", F.explode("contact_ids").alias("_erased"))
-    named = lists.join(ids, "_erased").groupBy(F.col("contact_ids").alias("_list")).agg(F.collect_set("_erased").alias("_ids"))
+    spark, path = erased.sparkSession, fresh_dir(erased.sparkSession, "erased-lists")
+    lists.join(ids, "_erased").groupBy(F.col("contact_ids").alias("_list")).agg(
+        F.collect_set("_erased").alias("_ids")).write.parquet(path)
+    named = spark.read.parquet(path)
     leads = feeds["lead_feed"].join(named, F.col("contact_ids") == F.col("_list"), "left")
     left = F.filter("contact_ids", lambda x: ~F.coalesce(F.array_contains("_ids", x), F.lit(False)))
     return {

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import lead, leads_df
 from leadlake.operators.sinks import new_schema
 from leadlake.plans.activity import speed_to_first_call
-from leadlake.plans.customers import customer_360, erase_deleted_contacts
+from leadlake.plans.customers import customer_360, erase_deleted_contacts, mark_erased
 
 CONTACT = ("id bigint, name string, is_deleted boolean, updated_at bigint, extract_id bigint, page int, position int, "
            "custom_fields_values array<struct<field_code:string,values:array<struct<value:string>>>>")
@@ -59,6 +60,25 @@ def test_erased_contacts_stay_away(spark, feeds):
         "[2, 3]", "[2, None]", "[2, None]", "[3]", "[]", "[]"]
 
 
+def test_leads_without_contacts_are_spread_over_tasks(spark, feeds):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    many = spark.range(0, 20_000, 1, 8).select(
+        "id", F.sha2(F.col("id").cast("string"), 256).alias("name"), F.expr("if(id % 10 = 0, array(id), array())").alias("contact_ids"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        leads = mark_erased({**feeds, "lead_feed": many}, spark.createDataFrame([(10,)], "id bigint"))["lead_feed"]
+        tasks = leads.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("rows"), F.count_if("_changed").alias("changed"), F.max("name")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.rows for r in tasks) == 20_000 and sum(r.changed for r in tasks) == 1
+    assert max(r.rows for r in tasks) < 10_000
+
+
 def test_first_call_of_a_busy_lead(spark):
     leads = leads_df(spark, [lead(1, 7, 1, 10, 100), lead(2, 7, 1, 10, 100), lead(3, 7, 1, 10, 100), lead(4, 8, 1, 10, 100),
                              lead(5, 8, 1, 10, None), lead(6, 7, 1, 10, 100, True)])
