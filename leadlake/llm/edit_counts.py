@@ -108,7 +108,7 @@ class TokenTree:
 
 
 def _build(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    encode = encoder(path).encode
+    encode_all = encoder(path).encode_all
     for batch in batches:
         for start, texts in text_slices(batch.column(2), ENCODED_BYTES):
             leaves = [_LEAF.findall(text or "") for text in texts.to_pylist()]
@@ -117,7 +117,7 @@ def _build(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0)[start:start + len(texts)], "text_hash": batch.column(1)[start:start + len(texts)],
                 "leaf_chars": pa.ListArray.from_arrays(ends, pa.array([len(x) for x in flat], pa.int32())),
-                "leaf_tokens": pa.ListArray.from_arrays(ends, pa.array([len(x) for x in encode(flat)], pa.int32()))})
+                "leaf_tokens": pa.ListArray.from_arrays(ends, pa.array(encode_all(flat)[1], pa.int32()))})
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -133,11 +133,7 @@ def build_trees(spark: SparkSession, docs: DataFrame, tokenizer: str | None = No
 
 
 def _apply(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    encode = encoder(path).encode
-
-    def count(text: str) -> int:
-        return len(encode([text])[0])
-
+    count = encoder(path).count
     for batch in batches:
         for start, texts in text_slices(batch.column(1), ENCODED_BYTES):
             rows = []

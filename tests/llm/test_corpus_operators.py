@@ -24,7 +24,7 @@ from leadlake.llm import (
     source_mixing,
     surrogates,
 )
-from leadlake.llm.tokens import Encoder, tokenizer_path
+from leadlake.llm.tokens import Encoder, tokenizer_path, word_starts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, total string"
@@ -97,6 +97,22 @@ def test_words_from_memory_encode_like_whole_texts():
             assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_cut_only_where_a_piece_starts():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    # Texts made up for the test, with marks of the tokenizer as plain text.
+    draw, parts = random.Random(3), [
+        " ", "  ", "\n", "\n\n", "\t", "\0", "\r\n", "\x1f", "\x85", "\u00a0", "\u2009", "\u3000", "\u200d", "'s", "'", "'re", "don't", "é", "ñ", "×",
+        "÷", "ß", "İ", "½", "ª", "Ω", "日本", "😀", "12", "a", "Bc", "_", ".", " .", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(5000)]
+    tokenizer.encode_special_tokens = True
+    encoder = Encoder(tokenizer_path())
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert encoder.count(text) == len(ids), text
+    raw = np.frombuffer("Près d'ici, a word.\nTwo  words".encode(), np.uint8)
+    assert np.flatnonzero(word_starts(raw)).tolist() == [5, 7, 11, 12, 14, 19, 20, 21, 24]
+
+
 def test_packing_any_values():
     draw = np.random.default_rng(1)
     for _ in range(50):
