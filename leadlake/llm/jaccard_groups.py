@@ -36,7 +36,7 @@ from leadlake.llm.words import (
     MAP_BITS, Words, WordHasher, bit_map, distinct_sets, in_map, mix, shingles, text_slices,
 )
 from leadlake.operators.graph import connected_components
-from leadlake.session import fresh_dir
+from leadlake.session import fresh_dir, limit_batches
 from leadlake.sources.tables import read_raw
 
 RUN_WORDS = 3
@@ -194,6 +194,7 @@ def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 def similar_components(spark: SparkSession, docs: DataFrame, size: int = RUN_WORDS,
                        percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: n_shingles, and component_id, the smallest doc_id that links lead to."""
+    limit_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     repeated = repeated_run_map(spark, docs, size)
     sets = _stored(spark, docs.mapInArrow(

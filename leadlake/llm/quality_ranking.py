@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.llm.words import WordHasher, distinct_sets, shingles, text_slices
-from leadlake.session import fresh_dir
+from leadlake.session import fresh_dir, limit_batches
 from leadlake.sources.tables import read_raw
 
 GROUP = 256
@@ -81,6 +81,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def feature_table(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, features) of every document, stored so that each text is read once."""
+    limit_batches(spark)
     path = fresh_dir(spark, "quality-features")
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _features, "doc_id long, features array<float>").write.parquet(path)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from leadlake.llm.tokens import ENCODED_BYTES, encoder, tokenizer_path
 from leadlake.llm.words import text_slices
-from leadlake.session import fresh_dir
+from leadlake.session import fresh_dir, limit_batches
 from leadlake.sources.tables import read_raw
 
 END_ID = 2
@@ -200,6 +200,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Writes ``docs`` as a token table in the shared folder and returns its document index."""
+    limit_batches(spark)
     path = fresh_dir(spark, "token-table")
     write_token_table(docs, path)
     return document_index(spark, path)
